@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that may be copied to every executor.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` with a side expected to be small (configuration tables).
+
+    The small side is broadcast only after counting it against ``max_rows``;
+    beyond that the join falls back to a shuffle join.  Streaming inputs are
+    never counted; a static side joined to a stream is checked the same way.
+    """
+    if not small.isStreaming and small.limit(max_rows + 1).count() <= max_rows:
+        small = F.broadcast(small)
+    return big.join(small, on=on, how=how)
