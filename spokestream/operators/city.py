@@ -25,6 +25,11 @@ ROW_COLUMNS = RECORD_KEY + ["element_index"] + STATION_COLUMNS
 REJECT_COLUMNS = RECORD_KEY + ["element_index", "reason", "element"]
 ELEMENT_KEY = RECORD_KEY + ["element_index"]
 
+# Verdict of the marker row that stands for an empty station list; it is
+# neither a valid row nor a reject, but keeps the message visible.
+EMPTY_LIST = "empty_list"
+ELEMENT_REASONS = ("schema", "datatype", "timestamp", "other")
+
 # Order in which the validity of the fields is decided; ties between winning
 # rows of one station are broken by the same columns after last_updated.
 TIE_BREAK_COLUMNS = ["bikes_available", "docks_available", "is_renting", "is_returning",
@@ -56,17 +61,16 @@ def _coordinate(v: Column, t: Column) -> Column:
 
 
 def explode_station_lists(messages: DataFrame, path: str = "$.payload.network.stations") -> DataFrame:
-    """One row per station element, plus one row with a NULL element for each
-    message whose station list is missing, null or not an array.
-
-    Adds ``has_list``, ``element_index`` and ``el`` (VARIANT).
+    """One row per station element, plus one marker row (NULL element) for each
+    message whose station list is missing, null or not an array, and one for
+    each empty list.  Adds ``has_list``, ``element_index`` and ``el``.
     """
     arr = jv.station_array(F.col("msg"), path)
     with_list = messages.withColumn("stations", arr)
     placeholder = F.array(F.lit(None).cast("variant"))
     exploded = with_list.select(
         "*", F.col("stations").isNotNull().alias("has_list"),
-        F.posexplode(F.coalesce(F.col("stations"), placeholder)).alias("element_index", "el"))
+        F.posexplode_outer(F.coalesce(F.col("stations"), placeholder)).alias("element_index", "el"))
     return exploded.drop("stations").withColumn(
         "element_index",
         F.when(F.col("has_list"), F.col("element_index").cast("int")))
@@ -120,6 +124,7 @@ def check_elements(elements: DataFrame) -> DataFrame:
         _text_check(c("_t_id")), _text_check(c("_t_name")),
         _number_check(c("_t_lat")), _number_check(c("_t_lon")))
     reason = (F.when(~c("has_list"), F.lit("envelope"))
+              .when(c("element_index").isNull(), F.lit(EMPTY_LIST))
               .when(~jv.is_object_type(c("_t_el")), F.lit("other"))
               .otherwise(field_reason))
 
@@ -152,7 +157,7 @@ def valid_rows(checked: DataFrame) -> DataFrame:
 
 def reject_rows(checked: DataFrame) -> DataFrame:
     """Rejected elements and list-less messages, with the element's JSON text."""
-    return checked.where(F.col("reason").isNotNull()).select(
+    return checked.where(F.col("reason").isNotNull() & (F.col("reason") != EMPTY_LIST)).select(
         *RECORD_KEY, "element_index", "reason", F.to_json(F.col("el")).alias("element"))
 
 
