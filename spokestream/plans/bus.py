@@ -260,3 +260,25 @@ def duplicate_ids_across_feeds(spark: SparkSession, tables_dir: str) -> DataFram
     agg = ids.groupBy("station_id").agg(F.array_sort(F.collect_list("topic")).alias("topics"))
     return agg.select("station_id", "topics", F.size("topics").alias("topic_count")).where(
         F.col("topic_count") >= 2)
+
+
+# Expected results as DuckDB SQL over the same tables, used as tests of the
+# queries above.
+FETCH_OUTCOMES_BY_PRODUCER_SQL = """
+SELECT producer_id, status_code, count(*) AS responses,
+       CAST(count(*) FILTER (WHERE body = '') AS BIGINT) AS empty_bodies,
+       CAST(count(*) FILTER (WHERE content_length IS NULL) AS BIGINT) AS missing_length,
+       CAST(count(*) FILTER (WHERE content_length IS NOT NULL
+                             AND content_length <> strlen(body)) AS BIGINT) AS wrong_length,
+       count(*) / sum(count(*)) OVER (PARTITION BY producer_id) AS share
+FROM feed_responses GROUP BY producer_id, status_code
+"""
+
+OFFSET_GAPS_SQL = """
+SELECT topic, kafka_partition, kafka_offset + 1 AS gap_start, nxt - 1 AS gap_end,
+       nxt - kafka_offset - 1 AS missing
+FROM (SELECT topic, kafka_partition, kafka_offset,
+             lead(kafka_offset) OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset) AS nxt
+      FROM (SELECT DISTINCT topic, kafka_partition, kafka_offset FROM bus_records))
+WHERE nxt - kafka_offset > 1
+"""

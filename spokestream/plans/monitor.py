@@ -93,3 +93,40 @@ def mart_repair_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return win.select("station_id", "w.bikes_available", "w.docks_available", "w.is_renting",
                       "w.is_returning", "w.last_updated", "w.name", "w.latitude", "w.longitude",
                       "w.year", "w.month", "w.day", "w.hour", "w.minute")
+
+
+# Expected results as DuckDB SQL over the same tables, used as tests of the
+# queries above.
+DUPLICATE_STATION_IDS_SQL = """
+SELECT station_id, count(*) AS row_count
+FROM station_mart GROUP BY station_id HAVING count(*) > 1
+"""
+
+DUPLICATE_STATION_ID_COUNT_SQL = """
+SELECT count(*) AS duplicated_ids
+FROM (SELECT station_id FROM station_mart GROUP BY station_id HAVING count(*) > 1)
+"""
+
+NULL_LATITUDE_LONGITUDE_COUNT_SQL = """
+SELECT CAST(count(*) FILTER (WHERE latitude IS NULL AND longitude IS NULL) AS BIGINT) AS missing_both
+FROM station_mart
+"""
+
+MISSING_COORDINATE_ROWS_SQL = """
+SELECT station_id, name, last_updated, bikes_available, docks_available, latitude, longitude, file_path
+FROM station_mart WHERE latitude IS NULL AND longitude IS NULL
+"""
+
+MART_REPAIR_LATEST_SQL = """
+SELECT station_id, bikes_available, docks_available, is_renting, is_returning, last_updated,
+       name, latitude, longitude, year, month, day, hour, minute
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY
+      last_updated DESC NULLS LAST, file_modified DESC NULLS LAST, file_path DESC NULLS LAST,
+      bikes_available DESC NULLS LAST, docks_available DESC NULLS LAST,
+      is_renting DESC NULLS LAST, is_returning DESC NULLS LAST, name DESC NULLS LAST,
+      latitude DESC NULLS LAST, longitude DESC NULLS LAST, year DESC, month DESC, day DESC,
+      hour DESC, minute DESC) AS rn
+  FROM station_mart WHERE station_id IS NOT NULL)
+WHERE rn = 1
+"""

@@ -1,0 +1,14 @@
+"""Index of the DuckDB SQL that states expected results of some queries.
+The SQL itself lives beside each query's code."""
+
+from spokestream.plans import bus, monitor
+
+ORACLES = {
+    "duplicate_station_ids": monitor.DUPLICATE_STATION_IDS_SQL,
+    "duplicate_station_id_count": monitor.DUPLICATE_STATION_ID_COUNT_SQL,
+    "null_latitude_longitude_count": monitor.NULL_LATITUDE_LONGITUDE_COUNT_SQL,
+    "missing_coordinate_rows": monitor.MISSING_COORDINATE_ROWS_SQL,
+    "mart_repair_latest": monitor.MART_REPAIR_LATEST_SQL,
+    "fetch_outcomes_by_producer": bus.FETCH_OUTCOMES_BY_PRODUCER_SQL,
+    "offset_gaps": bus.OFFSET_GAPS_SQL,
+}

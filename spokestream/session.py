@@ -35,6 +35,7 @@ def build_session(master: str = "local[*]", app_name: str = "spokestream",
     """Create a session with the library's settings (used by tests and tools)."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", "8g")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**RECOMMENDED_CONF, **REQUIRED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)

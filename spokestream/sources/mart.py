@@ -66,3 +66,16 @@ def read_mart_minute(spark: SparkSession, path: str, year: int, month: int, day:
 def write_metrics(metrics: DataFrame, path: str) -> None:
     """Append metric rows to the metrics table."""
     metrics.write.mode("append").parquet(path)
+
+
+def typed_text_mart(spark: SparkSession, path: str) -> DataFrame:
+    """The mart's own CSV read back with the mart's column types."""
+    m = read_mart_text(spark, path)
+    return m.select(
+        F.expr("try_cast(bikes_available as int)").alias("bikes_available"),
+        F.expr("try_cast(docks_available as int)").alias("docks_available"),
+        (F.lower("is_renting") == "true").alias("is_renting"),
+        (F.lower("is_returning") == "true").alias("is_returning"),
+        "last_updated", "station_id", "name",
+        F.expr("try_cast(latitude as double)").alias("latitude"),
+        F.expr("try_cast(longitude as double)").alias("longitude"), *PARTITION_COLUMNS)
