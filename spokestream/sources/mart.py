@@ -17,7 +17,10 @@ MART_TEXT_SCHEMA = StructType(
     [StructField(c, StringType()) for c in DATA_COLUMNS]
     + [StructField(c, IntegerType()) for c in PARTITION_COLUMNS])
 
-CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"'}
+# Values are written and read back exactly: quotes escaped by doubling,
+# embedded newlines allowed, and no trimming of outer spaces.
+CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_mart(snapshot: DataFrame, path: str) -> None:
