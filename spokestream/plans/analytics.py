@@ -10,6 +10,7 @@ from spokestream.functions.timefmt import hour_start, utc_date
 from spokestream.operators import city, interval, series
 from spokestream.operators.envelope import envelope_ok, read_city_messages
 from spokestream.plans import stations
+from spokestream.session import materialize
 from spokestream.sources import tables
 
 
@@ -45,7 +46,7 @@ def station_hourly_availability(spark: SparkSession, tables_dir: str) -> DataFra
 
 def _pairs(spark, tables_dir, cols) -> DataFrame:
     """Series points with the previous point's values."""
-    pts = series_points(spark, tables_dir)
+    pts = materialize(series_points(spark, tables_dir))
     return series.neighbors(pts, series.SERIES_KEY, "last_updated", cols)
 
 
@@ -92,7 +93,7 @@ def rolling_availability_15m(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_outage_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maximal runs of points with renting off; the session ends at the next
     point after the run (NULL if the run reaches the end of the series)."""
-    p = _pairs(spark, tables_dir, ["is_renting"])
+    p = materialize(_pairs(spark, tables_dir, ["is_renting"]))
     off = p.where(~F.col("is_renting")).withColumn("_key", F.struct(*series.SERIES_KEY))
     starts = off.where(F.col("prev_is_renting").isNull() | F.col("prev_is_renting"))
     tagged = interval.asof_latest(off, starts.select("_key", "last_updated"), "_key",

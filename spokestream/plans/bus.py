@@ -17,6 +17,7 @@ from spokestream.operators.envelope import (CITY_LAYOUTS, RECORD_KEY, STATION_LI
                                             parse_messages, producer_poll_seconds,
                                             read_city_messages, topic_layouts)
 from spokestream.operators.joins import join_small
+from spokestream.session import materialize
 from spokestream.sources import tables
 
 LATE_AFTER_MS = 60_000
@@ -206,7 +207,7 @@ def network_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = _city_checked_narrow(spark, tables_dir)
     c = c.where(F.col("is_json_object") & F.col("producer_id").isNotNull()
                 & F.col("ingestion_time").isNotNull())
-    c = c.withColumn("day", utc_date_ms(F.col("ingestion_time")))
+    c = materialize(c.withColumn("day", utc_date_ms(F.col("ingestion_time"))))
     records = (c.select(*RECORD_KEY, "day",
                         (F.unix_millis("kafka_ts") - F.col("ingestion_time") > LATE_AFTER_MS).alias("late"))
                .dropDuplicates(RECORD_KEY))

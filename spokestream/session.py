@@ -70,3 +70,12 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write a narrow intermediate once to the shared checkpoint folder and
+    read it back, for plans that consume it several times: the raw messages
+    are then scanned and parsed once, and the lineage is cut, so a lost
+    executor recomputes from the written rows, not from the raw feed."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
