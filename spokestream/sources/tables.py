@@ -19,8 +19,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores.
+
+    JSON parsing is CPU-bound; a dump stored as a few large row groups would
+    otherwise be parsed by a few tasks.  A large table already has many
+    splits and is left alone, so its raw values are never shuffled."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def bus_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "bus_records")
+    return spread(read_table(spark, tables_dir, "bus_records"))
 
 
 def feed_config(spark: SparkSession, tables_dir: str) -> DataFrame:
