@@ -82,10 +82,11 @@ def mart_minute_earliest(spark: SparkSession, tables_dir: str, **partition) -> D
             .limit(1).select("station_id", "name", "last_updated", "bikes_available", "docks_available"))
 
 
-def mart_repair_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per non-null station_id: greatest last_updated text, then file
-    time, file path and bikes text; the repaired mart to rewrite."""
-    m = tables.station_mart(spark, tables_dir).where(F.col("station_id").isNotNull())
+def repair_latest_rows(m: DataFrame) -> DataFrame:
+    """One row per non-null station_id of a text mart: greatest last_updated
+    text (fixed width, so it orders as time), then file time, file path and
+    bikes text."""
+    m = m.where(F.col("station_id").isNotNull())
     order = F.struct("last_updated", "file_modified", "file_path", "bikes_available",
                      "docks_available", "is_renting", "is_returning", "name", "latitude",
                      "longitude", "year", "month", "day", "hour", "minute")
@@ -95,6 +96,11 @@ def mart_repair_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "w.year", "w.month", "w.day", "w.hour", "w.minute")
 
 
+def mart_repair_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The repaired mart: one row per station id, to rewrite into single folders."""
+    return repair_latest_rows(tables.station_mart(spark, tables_dir))
+
+
 # Expected results as DuckDB SQL over the same tables, used as tests of the
 # queries above.
 DUPLICATE_STATION_IDS_SQL = """
