@@ -39,6 +39,13 @@ def read_mart_text(spark: SparkSession, path: str) -> DataFrame:
                      F.col("_metadata.file_modification_time").alias("file_modified"))
 
 
+def read_check_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Headered CSV with every column as text, for the quality checks: they
+    select columns by name, so any layout holding station_id, latitude and
+    longitude works.  Empty and missing trailing fields read as NULL."""
+    return spark.read.option("header", "true").option("mode", "PERMISSIVE").csv(path)
+
+
 def typed_mart_rows(mart_text: DataFrame) -> DataFrame:
     """Typed view of mart rows; text that does not convert gives NULL."""
     flag = lambda c: (F.when(F.lower(F.trim(F.col(c))) == "true", F.lit(True))

@@ -15,7 +15,8 @@ def write_csv(path, lines):
 
 
 def read(spark, path):
-    return spark.read.option("header", True).csv(path)
+    from spokestream.sources.mart import read_check_csv
+    return read_check_csv(spark, path)
 
 
 def test_valid_and_invalid_csv_counts(spark, workdir):
