@@ -283,3 +283,82 @@ FROM (SELECT topic, kafka_partition, kafka_offset,
       FROM (SELECT DISTINCT topic, kafka_partition, kafka_offset FROM bus_records))
 WHERE nxt - kafka_offset > 1
 """
+
+# Each bus record once, with its value as text.  A value that is not valid
+# UTF-8 is rebuilt from DuckDB's escaped rendering: high bytes become '?',
+# escaped ASCII is restored, so its JSON structure survives as it does in the
+# query (which replaces bad bytes with U+FFFD).
+BUS_TEXT_CTE = r"""
+rec AS (
+  SELECT DISTINCT ON (topic, kafka_partition, kafka_offset)
+         topic, kafka_partition, kafka_offset, kafka_ts, value,
+         coalesce(try(decode(value)),
+                  replace(replace(replace(replace(replace(replace(
+                    regexp_replace(CAST(value AS VARCHAR), '\\x([89A-F][0-9A-F]|7F)', '?', 'g'),
+                    '\x22', '"'), '\x27', ''''), '\x0A', chr(10)), '\x0D', chr(13)),
+                    '\x09', chr(9)), '\x5C', '\')) AS txt
+  FROM bus_records),
+env AS (
+  SELECT *, coalesce(try(json_valid(txt)) AND try(json_type(txt)) = 'OBJECT', false) AS is_obj FROM rec),
+meta AS (
+  SELECT *,
+         CASE WHEN is_obj THEN try(json_extract_string(txt, '$.metadata.producer_id')) END AS producer_id,
+         CASE WHEN is_obj THEN try(json_extract_string(txt, '$.metadata.message_id')) END AS message_id,
+         CASE WHEN is_obj THEN TRY_CAST(try(json_extract(txt, '$.metadata.ingestion_time')) AS BIGINT) END AS ingestion_time
+  FROM env)
+"""
+
+BUS_DELAY_BY_TOPIC_SQL = "WITH " + BUS_TEXT_CTE + """,
+d AS (SELECT topic, epoch_ms(kafka_ts) - ingestion_time AS delay_ms FROM meta WHERE ingestion_time IS NOT NULL)
+SELECT topic, count(*) AS records, min(delay_ms) AS min_delay_ms, max(delay_ms) AS max_delay_ms,
+       avg(delay_ms) AS avg_delay_ms, CAST(count(*) FILTER (WHERE delay_ms > 60000) AS BIGINT) AS late_records
+FROM d GROUP BY topic
+"""
+
+LATE_MESSAGES_SQL = "WITH " + BUS_TEXT_CTE + """
+SELECT topic, kafka_partition, kafka_offset, message_id, ingestion_time, kafka_ts,
+       epoch_ms(kafka_ts) - ingestion_time AS delay_ms
+FROM meta WHERE ingestion_time IS NOT NULL AND epoch_ms(kafka_ts) - ingestion_time > 60000
+"""
+
+REDELIVERED_MESSAGES_SQL = "WITH " + BUS_TEXT_CTE + """
+SELECT message_id, arg_min(topic, (kafka_ts, topic)) AS topic, count(*) AS copies,
+       min(kafka_ts) AS first_ts, max(kafka_ts) AS last_ts,
+       epoch_ms(max(kafka_ts)) - epoch_ms(min(kafka_ts)) AS spread_ms
+FROM meta WHERE message_id IS NOT NULL
+GROUP BY message_id HAVING count(*) >= 2
+"""
+
+FIRST_DELIVERY_SQL = "WITH " + BUS_TEXT_CTE + """
+SELECT message_id,
+       arg_min(topic, (kafka_ts, topic, kafka_partition, kafka_offset)) AS topic,
+       arg_min(kafka_partition, (kafka_ts, topic, kafka_partition, kafka_offset)) AS kafka_partition,
+       arg_min(kafka_offset, (kafka_ts, topic, kafka_partition, kafka_offset)) AS kafka_offset,
+       min(kafka_ts) AS kafka_ts, count(*) AS copies
+FROM meta WHERE message_id IS NOT NULL GROUP BY message_id
+"""
+
+QUARANTINED_MESSAGES_SQL = "WITH " + BUS_TEXT_CTE + """,
+lay AS (SELECT DISTINCT topic, layout FROM feed_config),
+q AS (
+  SELECT m.topic, kafka_partition, kafka_offset, kafka_ts,
+         CASE WHEN value IS NULL THEN 'tombstone'
+              WHEN NOT is_obj THEN 'not_json'
+              WHEN producer_id IS NULL OR try(json_extract(txt, '$.payload')) IS NULL THEN 'no_envelope'
+              WHEN coalesce(try(json_type(txt, CASE WHEN l.layout IN ('gbfs_status', 'gbfs_information')
+                                                THEN '$.payload.data.stations'
+                                                ELSE '$.payload.network.stations' END)), '') <> 'ARRAY'
+                   THEN 'no_stations' END AS reason
+  FROM meta m LEFT JOIN lay l ON m.topic = l.topic)
+SELECT topic, kafka_partition, kafka_offset, reason, kafka_ts FROM q WHERE reason IS NOT NULL
+"""
+
+POLL_GAPS_SQL = "WITH " + BUS_TEXT_CTE + """,
+f AS (SELECT DISTINCT producer_id, ingestion_time FROM meta
+      WHERE is_obj AND producer_id IS NOT NULL AND ingestion_time IS NOT NULL),
+n AS (SELECT producer_id, ingestion_time,
+             lead(ingestion_time) OVER (PARTITION BY producer_id ORDER BY ingestion_time) AS nxt FROM f)
+SELECT n.producer_id, ingestion_time AS gap_start_ms, nxt AS gap_end_ms, (nxt - ingestion_time) / 1000.0 AS gap_seconds
+FROM n JOIN (SELECT DISTINCT producer_id, poll_seconds FROM feed_config) c ON n.producer_id = c.producer_id
+WHERE nxt - ingestion_time > 3 * c.poll_seconds * 1000
+"""
