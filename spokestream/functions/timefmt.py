@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 # An ISO-8601 instant as the feeds send it: date, 'T', time, optional fraction,
 # then 'Z'; letters in any case.
-ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?[Zz]$"
+# ``\z`` anchors at the very end (``$`` would also accept a trailing newline).
+ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?[Zz]\z"
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 

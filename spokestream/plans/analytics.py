@@ -205,3 +205,145 @@ def availability_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataF
         F.count(F.lit(1)).alias("rows"),
         F.percentile_approx("bikes_available", 0.5, 10000).alias("p50"),
         F.percentile_approx("bikes_available", 0.9, 10000).alias("p90"))
+
+
+# Expected results as DuckDB SQL over the same tables, used as tests of the
+# queries above.  ``pts`` is the series: one winning observation per
+# (topic, station_id, last_updated); ``nb`` adds the neighbouring points.
+SERIES_CTE = """
+, pts AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT topic, station_id, last_updated, bikes_available, docks_available, is_renting, is_returning,
+           name, latitude, longitude,
+           row_number() OVER (PARTITION BY topic, station_id, last_updated ORDER BY bikes_available DESC,
+             docks_available DESC, is_renting DESC, is_returning DESC, name DESC NULLS LAST,
+             latitude DESC NULLS LAST, longitude DESC NULLS LAST) AS rn
+    FROM valid WHERE station_id IS NOT NULL) WHERE rn = 1),
+nb AS (
+  SELECT *, lag(last_updated) OVER s AS prev_t, lag(bikes_available) OVER s AS prev_bikes,
+         lag(is_renting) OVER s AS prev_renting, lead(last_updated) OVER s AS next_t
+  FROM pts WINDOW s AS (PARTITION BY topic, station_id ORDER BY last_updated)),
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY topic, station_id ORDER BY last_updated DESC) AS rn FROM pts)
+  WHERE rn = 1)
+"""
+
+
+def series_sql(body: str) -> str:
+    return stations.city_sql(SERIES_CTE + body)
+
+
+STATION_OBSERVATIONS_SQL = stations.city_sql("""
+SELECT topic, station_id, last_updated, bikes_available, docks_available, is_renting, is_returning,
+       name, latitude, longitude, count(*) AS copies
+FROM valid WHERE station_id IS NOT NULL GROUP BY ALL
+""")
+
+STATION_LATEST_BY_FEED_SQL = series_sql("""
+SELECT topic, station_id, last_updated, bikes_available, docks_available, is_renting, is_returning,
+       name, latitude, longitude FROM latest
+""")
+
+STATION_HOURLY_AVAILABILITY_SQL = series_sql("""
+SELECT topic, station_id, make_timestamp(CAST(floor(last_updated / 3600) * 3600 AS BIGINT) * 1000000) AS hour,
+       count(*) AS points, min(bikes_available) AS min_bikes, max(bikes_available) AS max_bikes,
+       avg(bikes_available) AS avg_bikes, avg(docks_available) AS avg_docks
+FROM pts GROUP BY ALL
+""")
+
+STATION_HOURLY_FLOWS_SQL = series_sql("""
+SELECT topic, station_id, make_timestamp(CAST(floor(last_updated / 3600) * 3600 AS BIGINT) * 1000000) AS hour,
+       CAST(coalesce(sum(CAST(bikes_available AS BIGINT) - prev_bikes) FILTER (WHERE bikes_available > prev_bikes), 0) AS BIGINT) AS returned,
+       CAST(coalesce(sum(prev_bikes - CAST(bikes_available AS BIGINT)) FILTER (WHERE bikes_available < prev_bikes), 0) AS BIGINT) AS taken,
+       count(*) AS pairs
+FROM nb WHERE prev_t IS NOT NULL GROUP BY ALL
+""")
+
+STATION_EMPTY_FULL_SECONDS_SQL = series_sql("""
+, iv AS (SELECT topic, station_id, bikes_available, docks_available, last_updated AS s, next_t AS e,
+                unnest(range(CAST(floor(last_updated / 86400) AS BIGINT), CAST(floor((next_t - 1) / 86400) AS BIGINT) + 1)) AS dn
+         FROM nb WHERE next_t IS NOT NULL),
+c AS (SELECT *, least(e, (dn + 1) * 86400) - greatest(s, dn * 86400) AS cov FROM iv)
+SELECT topic, station_id, CAST(make_timestamp(dn * 86400 * 1000000) AS DATE) AS day,
+       CAST(sum(cov) AS BIGINT) AS observed_seconds,
+       CAST(coalesce(sum(cov) FILTER (WHERE bikes_available = 0), 0) AS BIGINT) AS empty_seconds,
+       CAST(coalesce(sum(cov) FILTER (WHERE docks_available = 0), 0) AS BIGINT) AS full_seconds
+FROM c GROUP BY ALL
+""")
+
+ROLLING_AVAILABILITY_15M_SQL = series_sql("""
+, w AS (SELECT topic, station_id, bikes_available,
+               unnest([CAST(floor(last_updated / 300) * 300 AS BIGINT) - 0,
+                       CAST(floor(last_updated / 300) * 300 AS BIGINT) - 300,
+                       CAST(floor(last_updated / 300) * 300 AS BIGINT) - 600]) AS ws FROM pts)
+SELECT topic, station_id, make_timestamp(ws * 1000000) AS window_start, count(*) AS points,
+       avg(bikes_available) AS avg_bikes
+FROM w GROUP BY ALL
+""")
+
+STATION_OUTAGE_SESSIONS_SQL = series_sql("""
+, runs AS (SELECT *, sum(CASE WHEN NOT is_renting AND (prev_renting IS NULL OR prev_renting) THEN 1 ELSE 0 END)
+                     OVER (PARTITION BY topic, station_id ORDER BY last_updated) AS run FROM nb)
+SELECT topic, station_id, min(last_updated) AS session_start,
+       last(next_t ORDER BY last_updated) AS session_end, count(*) AS points
+FROM runs WHERE NOT is_renting GROUP BY topic, station_id, run
+""")
+
+RENTING_FLAG_CHANGES_SQL = series_sql("""
+SELECT topic, station_id, CAST(make_timestamp(last_updated * 1000000) AS DATE) AS day, count(*) AS changes
+FROM nb WHERE prev_renting IS NOT NULL AND prev_renting <> is_renting GROUP BY ALL
+""")
+
+STATION_TURNOVER_TOP10_SQL = series_sql("""
+, t AS (SELECT topic, station_id,
+               CAST(coalesce(sum(abs(CAST(bikes_available AS BIGINT) - prev_bikes)) FILTER (WHERE prev_t IS NOT NULL), 0) AS BIGINT) AS turnover
+        FROM nb GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY topic ORDER BY turnover DESC, station_id ASC) AS INTEGER) AS rank FROM t)
+SELECT topic, rank, station_id, turnover FROM r WHERE rank <= 10
+""")
+
+STATION_CAPACITY_ESTIMATE_SQL = series_sql("""
+SELECT topic, station_id, max(CAST(bikes_available AS BIGINT) + docks_available) AS max_capacity,
+       min(CAST(bikes_available AS BIGINT) + docks_available) AS min_capacity, count(*) AS points
+FROM pts GROUP BY ALL
+""")
+
+NETWORK_EMPTY_SHARE_RANKING_SQL = series_sql("""
+, p AS (SELECT topic, count(*) AS points, CAST(count(*) FILTER (WHERE bikes_available = 0) AS BIGINT) AS empty_points
+        FROM pts GROUP BY topic)
+SELECT topic, points, empty_points, empty_points / points AS empty_share,
+       CAST(row_number() OVER (ORDER BY empty_points / points DESC, topic ASC) AS INTEGER) AS rank
+FROM p
+""")
+
+STALE_STATIONS_SQL = series_sql("""
+, net AS (SELECT topic, CAST(floor(max(ingestion_time) / 1000) AS BIGINT) AS network_fetch FROM msg
+            WHERE is_obj AND producer_id IS NOT NULL AND try(json_extract(txt, '$.payload')) IS NOT NULL
+              AND ingestion_time IS NOT NULL GROUP BY topic)
+SELECT l.topic, station_id, last_updated, network_fetch, network_fetch - last_updated AS lag_seconds
+FROM latest l JOIN net f ON l.topic = f.topic WHERE network_fetch - last_updated > 3600
+""")
+
+EMPTY_OR_FULL_NOW_SQL = series_sql("""
+SELECT topic, station_id, CASE WHEN bikes_available = 0 THEN 'empty' ELSE 'full' END AS state,
+       name, bikes_available, docks_available, last_updated
+FROM latest WHERE bikes_available = 0 OR docks_available = 0
+""")
+
+GRID_CELL_AVAILABILITY_SQL = series_sql("""
+SELECT topic, CAST(floor(latitude * 100) AS BIGINT) AS cell_lat, CAST(floor(longitude * 100) AS BIGINT) AS cell_lon,
+       count(*) AS stations, CAST(sum(bikes_available) AS BIGINT) AS bikes, CAST(sum(docks_available) AS BIGINT) AS docks
+FROM latest WHERE NOT (latitude = 0.0 AND longitude = 0.0) GROUP BY ALL
+""")
+
+COORDINATE_OUTLIERS_SQL = series_sql("""
+, c AS (SELECT topic, median(latitude) AS c_lat, median(longitude) AS c_lon FROM latest GROUP BY topic),
+d AS (SELECT l.topic, station_id, latitude, longitude,
+             2 * 6371.0088 * asin(sqrt(least(1.0,
+               pow(sin((radians(c_lat) - radians(latitude)) / 2), 2)
+               + cos(radians(latitude)) * cos(radians(c_lat)) * pow(sin((radians(c_lon) - radians(longitude)) / 2), 2))))
+               AS distance_km
+      FROM latest l JOIN c ON l.topic = c.topic)
+SELECT * FROM d WHERE distance_km > 50
+""")

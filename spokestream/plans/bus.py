@@ -285,18 +285,16 @@ WHERE nxt - kafka_offset > 1
 """
 
 # Each bus record once, with its value as text.  A value that is not valid
-# UTF-8 is rebuilt from DuckDB's escaped rendering: high bytes become '?',
-# escaped ASCII is restored, so its JSON structure survives as it does in the
-# query (which replaces bad bytes with U+FFFD).
+# UTF-8 is repaired on its hex form: every well-formed UTF-8 sequence is kept
+# and every other byte becomes U+FFFD (EF BF BD), as the query's decoding does.
 BUS_TEXT_CTE = r"""
 rec AS (
   SELECT DISTINCT ON (topic, kafka_partition, kafka_offset)
          topic, kafka_partition, kafka_offset, kafka_ts, value,
-         coalesce(try(decode(value)),
-                  replace(replace(replace(replace(replace(replace(
-                    regexp_replace(CAST(value AS VARCHAR), '\\x([89A-F][0-9A-F]|7F)', '?', 'g'),
-                    '\x22', '"'), '\x27', ''''), '\x0A', chr(10)), '\x0D', chr(13)),
-                    '\x09', chr(9)), '\x5C', '\')) AS txt
+         coalesce(try(decode(value)), decode(unhex(replace(
+           replace(replace(',' || regexp_replace(hex(value),
+             '([0-7][0-9A-F]|(?:C[2-9A-F]|D[0-9A-F])[89AB][0-9A-F]|E[0-9A-F](?:[89AB][0-9A-F]){2}|F[0-4](?:[89AB][0-9A-F]){3})|[89A-F][0-9A-F]',
+             '\1,', 'g'), ',,', ',EFBFBD,'), ',,', ',EFBFBD,'), ',', '')))) AS txt
   FROM bus_records),
 env AS (
   SELECT *, coalesce(try(json_valid(txt)) AND try(json_type(txt)) = 'OBJECT', false) AS is_obj FROM rec),
@@ -362,3 +360,63 @@ SELECT n.producer_id, ingestion_time AS gap_start_ms, nxt AS gap_end_ms, (nxt -
 FROM n JOIN (SELECT DISTINCT producer_id, poll_seconds FROM feed_config) c ON n.producer_id = c.producer_id
 WHERE nxt - ingestion_time > 3 * c.poll_seconds * 1000
 """
+
+
+def _city_sql(body: str) -> str:
+    from spokestream.plans.stations import city_sql
+    return city_sql(body)
+
+
+# Per-record verdict counts over the city elements (see CITY_ELEMENTS_CTE).
+SNAPSHOT_TOTALS_SQL = _city_sql("""
+, per AS (SELECT topic, kafka_partition, kafka_offset,
+                 count(*) FILTER (WHERE reason IS NULL) AS valid_stations,
+                 count(*) FILTER (WHERE reason IS NOT NULL) AS rejected_elements
+          FROM checked GROUP BY ALL),
+sums AS (SELECT topic, kafka_partition, kafka_offset, sum(bikes_available) AS total_bikes,
+                sum(docks_available) AS total_docks, count(*) FILTER (WHERE is_renting) AS renting_stations
+         FROM valid GROUP BY ALL)
+SELECT l.topic, l.kafka_partition, l.kafka_offset, l.ingestion_time AS snapshot_ms,
+       CAST(coalesce(valid_stations, 0) AS BIGINT) AS valid_stations,
+       CAST(coalesce(rejected_elements, 0) AS BIGINT) AS rejected_elements,
+       CAST(coalesce(total_bikes, 0) AS BIGINT) AS total_bikes,
+       CAST(coalesce(total_docks, 0) AS BIGINT) AS total_docks,
+       CAST(coalesce(renting_stations, 0) AS BIGINT) AS renting_stations
+FROM lists l LEFT JOIN per USING (topic, kafka_partition, kafka_offset)
+LEFT JOIN sums USING (topic, kafka_partition, kafka_offset)
+WHERE l.els IS NOT NULL
+""")
+
+NETWORK_UTILIZATION_DAILY_SQL = SNAPSHOT_TOTALS_SQL.replace("\nSELECT l.topic", "\n, snap AS (SELECT l.topic", 1) + """)
+SELECT topic, CAST(make_timestamp(CAST(floor(snapshot_ms / 86400000) AS BIGINT) * 86400 * 1000000) AS DATE) AS day,
+       count(*) AS snapshots, avg(total_bikes / (total_bikes + total_docks)) AS avg_utilization
+FROM snap WHERE total_bikes + total_docks > 0 AND snapshot_ms IS NOT NULL GROUP BY ALL
+"""
+
+REJECT_RATES_BY_TOPIC_SQL = _city_sql("""
+, rej AS (SELECT topic, reason FROM checked WHERE reason IS NOT NULL
+          UNION ALL SELECT topic, 'envelope' FROM lists WHERE els IS NULL),
+tot AS (SELECT topic, count(*) AS elements FROM checked GROUP BY topic),
+r AS (SELECT topic, reason, count(*) AS rejects FROM rej GROUP BY ALL)
+SELECT r.topic, reason, rejects, coalesce(elements, 0) AS elements,
+       CASE WHEN coalesce(elements, 0) > 0 THEN rejects / elements END AS rate
+FROM r LEFT JOIN tot ON r.topic = tot.topic
+""")
+
+NETWORK_DAILY_REPORT_SQL = _city_sql("""
+, recs AS (SELECT topic, kafka_partition, kafka_offset, kafka_ts, ingestion_time,
+                  CAST(make_timestamp(CAST(floor(ingestion_time / 86400000) AS BIGINT) * 86400 * 1000000) AS DATE) AS day
+           FROM msg WHERE is_obj AND producer_id IS NOT NULL AND ingestion_time IS NOT NULL),
+m AS (SELECT topic, day, count(*) AS messages,
+             CAST(count(*) FILTER (WHERE epoch_ms(kafka_ts) - ingestion_time > 60000) AS BIGINT) AS late_messages
+      FROM recs GROUP BY ALL),
+e AS (SELECT r.topic, r.day, count(*) FILTER (WHERE c.reason IS NULL) AS valid_rows,
+             count(*) FILTER (WHERE c.reason IS NOT NULL) AS rejected_elements
+      FROM recs r JOIN checked c USING (topic, kafka_partition, kafka_offset) GROUP BY ALL),
+v AS (SELECT r.topic, r.day, count(DISTINCT v.station_id) AS distinct_stations, avg(v.bikes_available) AS avg_bikes
+      FROM recs r JOIN valid v USING (topic, kafka_partition, kafka_offset) GROUP BY ALL)
+SELECT m.topic, m.day, messages, CAST(coalesce(valid_rows, 0) AS BIGINT) AS valid_rows,
+       CAST(coalesce(rejected_elements, 0) AS BIGINT) AS rejected_elements,
+       CAST(coalesce(distinct_stations, 0) AS BIGINT) AS distinct_stations, avg_bikes, late_messages
+FROM m LEFT JOIN e USING (topic, day) LEFT JOIN v USING (topic, day)
+""")
