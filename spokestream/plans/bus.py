@@ -314,14 +314,14 @@ FROM d GROUP BY topic
 """
 
 LATE_MESSAGES_SQL = "WITH " + BUS_TEXT_CTE + """
-SELECT topic, kafka_partition, kafka_offset, message_id, ingestion_time, kafka_ts,
+SELECT topic, kafka_partition, kafka_offset, message_id, ingestion_time, timezone('UTC', kafka_ts) AS kafka_ts,
        epoch_ms(kafka_ts) - ingestion_time AS delay_ms
 FROM meta WHERE ingestion_time IS NOT NULL AND epoch_ms(kafka_ts) - ingestion_time > 60000
 """
 
 REDELIVERED_MESSAGES_SQL = "WITH " + BUS_TEXT_CTE + """
 SELECT message_id, arg_min(topic, (kafka_ts, topic)) AS topic, count(*) AS copies,
-       min(kafka_ts) AS first_ts, max(kafka_ts) AS last_ts,
+       timezone('UTC', min(kafka_ts)) AS first_ts, timezone('UTC', max(kafka_ts)) AS last_ts,
        epoch_ms(max(kafka_ts)) - epoch_ms(min(kafka_ts)) AS spread_ms
 FROM meta WHERE message_id IS NOT NULL
 GROUP BY message_id HAVING count(*) >= 2
@@ -332,7 +332,7 @@ SELECT message_id,
        arg_min(topic, (kafka_ts, topic, kafka_partition, kafka_offset)) AS topic,
        arg_min(kafka_partition, (kafka_ts, topic, kafka_partition, kafka_offset)) AS kafka_partition,
        arg_min(kafka_offset, (kafka_ts, topic, kafka_partition, kafka_offset)) AS kafka_offset,
-       min(kafka_ts) AS kafka_ts, count(*) AS copies
+       timezone('UTC', min(kafka_ts)) AS kafka_ts, count(*) AS copies
 FROM meta WHERE message_id IS NOT NULL GROUP BY message_id
 """
 
@@ -348,7 +348,7 @@ q AS (
                                                 ELSE '$.payload.network.stations' END)), '') <> 'ARRAY'
                    THEN 'no_stations' END AS reason
   FROM meta m LEFT JOIN lay l ON m.topic = l.topic)
-SELECT topic, kafka_partition, kafka_offset, reason, kafka_ts FROM q WHERE reason IS NOT NULL
+SELECT topic, kafka_partition, kafka_offset, reason, timezone('UTC', kafka_ts) AS kafka_ts FROM q WHERE reason IS NOT NULL
 """
 
 POLL_GAPS_SQL = "WITH " + BUS_TEXT_CTE + """,
