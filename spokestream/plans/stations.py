@@ -65,8 +65,7 @@ def station_mart_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 # queries above.  City elements are validated field by field in the same
 # order; a repeated key keeps its last value (json_each keeps key order).
 CITY_ELEMENTS_CTE = r"""
-lay AS (SELECT DISTINCT topic, layout FROM feed_config WHERE layout IN ('citybikes', 'always_open')),
-msg AS (SELECT m.*, l.layout FROM meta m JOIN lay l ON m.topic = l.topic),
+{messages},
 lists AS (SELECT *, CASE WHEN is_obj AND try(json_type(txt, '$.payload.network.stations')) = 'ARRAY'
                          THEN try(json_extract(txt, '$.payload.network.stations[*]')) END AS els FROM msg),
 elements AS (
@@ -148,9 +147,15 @@ valid AS (
 """
 
 
-def city_sql(body: str) -> str:
+# The city-layout topics of the feed configuration, each with its layout.
+CITY_MESSAGES = """
+lay AS (SELECT DISTINCT topic, layout FROM feed_config WHERE layout IN ('citybikes', 'always_open')),
+msg AS (SELECT m.*, l.layout FROM meta m JOIN lay l ON m.topic = l.topic)"""
+
+
+def city_sql(body: str, messages: str = CITY_MESSAGES) -> str:
     from spokestream.plans.bus import BUS_TEXT_CTE
-    return "WITH " + BUS_TEXT_CTE + "," + CITY_ELEMENTS_CTE + body
+    return "WITH " + BUS_TEXT_CTE + "," + CITY_ELEMENTS_CTE.replace("{messages}", messages.strip()) + body
 
 
 NORMALIZED_STATION_ROWS_SQL = city_sql("""
