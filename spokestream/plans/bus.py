@@ -420,3 +420,33 @@ SELECT m.topic, m.day, messages, CAST(coalesce(valid_rows, 0) AS BIGINT) AS vali
        CAST(coalesce(distinct_stations, 0) AS BIGINT) AS distinct_stations, avg_bikes, late_messages
 FROM m LEFT JOIN e USING (topic, day) LEFT JOIN v USING (topic, day)
 """)
+
+SIZE_HEADER_MISMATCH_SQL = "WITH " + BUS_TEXT_CTE + """,
+s AS (SELECT topic, kafka_partition, kafka_offset,
+             CASE WHEN is_obj THEN TRY_CAST(try(json_extract(txt, '$.metadata.size')) AS BIGINT) END AS declared_size,
+             instr(hex(value), hex(CAST('"payload": ' AS BLOB))) AS pos, octet_length(value) AS n
+      FROM meta WHERE value IS NOT NULL)
+SELECT topic, kafka_partition, kafka_offset, declared_size,
+       CAST(n - (pos - 1) // 2 - 11 - 1 AS BIGINT) AS actual_size
+FROM s WHERE pos > 0 AND (pos - 1) % 2 = 0 AND declared_size IS NOT NULL AND declared_size <> -1
+  AND declared_size <> n - (pos - 1) // 2 - 11 - 1
+"""
+
+ELEMENT_KEY_SETS_SQL = "WITH " + BUS_TEXT_CTE + """,
+lay AS (SELECT DISTINCT topic, layout FROM feed_config),
+l AS (SELECT m.*, coalesce(lay.layout IN ('gbfs_status', 'gbfs_information'), false) AS is_gbfs
+      FROM meta m LEFT JOIN lay ON m.topic = lay.topic WHERE is_obj),
+a AS (SELECT topic, kafka_ts, try(json_extract(txt, '$.payload.data.stations[*]')) AS els FROM l
+      WHERE is_gbfs AND try(json_type(txt, '$.payload.data.stations')) = 'ARRAY'
+      UNION ALL
+      SELECT topic, kafka_ts, try(json_extract(txt, '$.payload.network.stations[*]')) AS els FROM l
+      WHERE NOT is_gbfs AND try(json_type(txt, '$.payload.network.stations')) = 'ARRAY'),
+e AS (SELECT topic, kafka_ts, unnest(els) AS el FROM a)
+SELECT topic, list_sort(list_distinct(json_keys(el))) AS key_set, count(*) AS elements,
+       timezone('UTC', min(kafka_ts)) AS first_seen, timezone('UTC', max(kafka_ts)) AS last_seen
+FROM e WHERE json_type(el) = 'OBJECT' GROUP BY ALL
+"""
+
+RAW_ARCHIVE_SQL = "WITH " + BUS_TEXT_CTE + """
+SELECT topic, txt AS raw_payload, strftime(timezone('UTC', now()), '%Y-%m-%d') AS date FROM rec
+"""

@@ -136,3 +136,25 @@ FROM (
   FROM station_mart WHERE station_id IS NOT NULL)
 WHERE rn = 1
 """
+
+# The newest minute partition, the default of the minute reads.
+_LATEST_MINUTE = """
+WITH p AS (SELECT year, month, day, hour, minute FROM station_mart
+           ORDER BY year DESC, month DESC, day DESC, hour DESC, minute DESC LIMIT 1),
+r AS (SELECT TRY_CAST(trim(bikes_available) AS INTEGER) AS bikes_available,
+             TRY_CAST(trim(docks_available) AS INTEGER) AS docks_available,
+             CASE lower(trim(is_renting)) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_renting,
+             CASE lower(trim(is_returning)) WHEN 'true' THEN true WHEN 'false' THEN false END AS is_returning,
+             try_strptime(upper(trim(last_updated)), '%Y-%m-%dT%H:%M:%S') AS last_updated,
+             station_id, name,
+             TRY_CAST(trim(latitude) AS DOUBLE) AS latitude, TRY_CAST(trim(longitude) AS DOUBLE) AS longitude
+      FROM station_mart m JOIN p USING (year, month, day, hour, minute))
+"""
+
+MART_MINUTE_READ_SQL = _LATEST_MINUTE + "SELECT * FROM r"
+
+MART_MINUTE_EARLIEST_SQL = _LATEST_MINUTE + """
+SELECT station_id, name, last_updated, bikes_available, docks_available FROM r
+ORDER BY last_updated ASC NULLS LAST, station_id ASC NULLS LAST, name ASC NULLS LAST,
+         bikes_available ASC NULLS LAST, docks_available ASC NULLS LAST LIMIT 1
+"""
