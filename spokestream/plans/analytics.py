@@ -37,6 +37,7 @@ def station_latest_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_hourly_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and UTC hour: observation count and min, max and mean bikes and docks."""
     p = series_points(spark, tables_dir).withColumn("hour", hour_start(F.col("last_updated")))
     return p.groupBy("topic", "station_id", "hour").agg(
         F.count(F.lit(1)).alias("points"), F.min("bikes_available").alias("min_bikes"),
@@ -107,6 +108,7 @@ def station_outage_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def renting_flag_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and UTC day, how often renting switched on or off between consecutive points."""
     p = _pairs(spark, tables_dir, ["is_renting"]).where(
         F.col("prev_is_renting").isNotNull() & (F.col("prev_is_renting") != F.col("is_renting")))
     return (p.withColumn("day", utc_date(F.col("last_updated")))
@@ -130,6 +132,7 @@ def station_turnover_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_capacity_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Greatest and least bikes plus free docks seen per station, as a capacity estimate."""
     p = series_points(spark, tables_dir)
     cap = F.col("bikes_available").cast("bigint") + F.col("docks_available").cast("bigint")
     return p.groupBy("topic", "station_id").agg(F.max(cap).alias("max_capacity"),
@@ -138,6 +141,7 @@ def station_capacity_estimate(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def network_empty_share_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feeds ranked by the share of observations that found a station empty."""
     p = series_points(spark, tables_dir)
     per = p.groupBy("topic").agg(F.count(F.lit(1)).alias("points"),
                                  F.count_if(F.col("bikes_available") == 0).cast("bigint").alias("empty_points"))
@@ -161,6 +165,7 @@ def stale_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def empty_or_full_now(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebalancing list: stations whose latest state has no bikes ('empty') or no free docks ('full')."""
     l = station_latest_by_feed(spark, tables_dir)
     state = (F.when(F.col("bikes_available") == 0, "empty")
              .when(F.col("docks_available") == 0, "full"))
@@ -174,6 +179,7 @@ def _placed(spark, tables_dir) -> DataFrame:
 
 
 def grid_cell_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current bikes and docks per 0.01-degree grid cell of each network (zeroed positions left out)."""
     l = _placed(spark, tables_dir)
     l = l.withColumn("cell_lat", F.floor(F.col("latitude") * 100).cast("bigint")).withColumn(
         "cell_lon", F.floor(F.col("longitude") * 100).cast("bigint"))
@@ -200,6 +206,7 @@ def distinct_stations_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def availability_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of available bikes per feed, with the exact row count."""
     r = stations.normalized_station_rows(spark, tables_dir)
     return r.groupBy("topic").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -96,6 +96,7 @@ def _delays(spark, tables_dir) -> DataFrame:
 
 
 def bus_delay_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic: records, least, greatest and mean fetch-to-bus delay, and records over one minute late."""
     d = _delays(spark, tables_dir)
     return d.groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"), F.min("delay_ms").alias("min_delay_ms"),
@@ -104,11 +105,13 @@ def bus_delay_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that reached the bus more than a minute after they were fetched."""
     d = _delays(spark, tables_dir).where(F.col("delay_ms") > LATE_AFTER_MS)
     return d.select(*RECORD_KEY, "message_id", "ingestion_time", "kafka_ts", "delay_ms")
 
 
 def delay_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile of the fetch-to-bus delay per topic."""
     d = _delays(spark, tables_dir)
     q = F.percentile_approx("delay_ms", [0.5, 0.95, 0.99], 20000)
     agg = d.groupBy("topic").agg(F.count(F.lit(1)).alias("records"), q.alias("q"))
@@ -158,6 +161,7 @@ def size_header_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fetch_outcomes_by_producer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per producer and HTTP status: responses, empty bodies, missing or wrong Content-Length, and share."""
     r = tables.feed_responses(spark, tables_dir)
     agg = r.groupBy("producer_id", "status_code").agg(
         F.count(F.lit(1)).alias("responses"),
@@ -194,6 +198,7 @@ def snapshot_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def network_utilization_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily mean, over a network's snapshots, of the share of its docks that hold bikes."""
     s = snapshot_totals(spark, tables_dir)
     s = s.where((F.col("total_bikes") + F.col("total_docks") > 0) & F.col("snapshot_ms").isNotNull())
     util = F.col("total_bikes") / (F.col("total_bikes") + F.col("total_docks"))
@@ -227,6 +232,7 @@ def network_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_rates_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reject counts and rates per feed and reason, against the feed's valid plus rejected elements."""
     c = _city_checked_narrow(spark, tables_dir).dropDuplicates(city.ELEMENT_KEY)
     is_element = F.col("reason").isNull() | F.col("reason").isin(*city.ELEMENT_REASONS)
     totals = c.groupBy("topic").agg(F.count_if(is_element).cast("bigint").alias("elements"))

@@ -36,14 +36,17 @@ def mart_freshness(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
 
 
 def duplicate_station_id_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of station ids held by more than one mart row (NULL ids count as one id)."""
     return quality.duplicate_station_id_count(tables.station_mart(spark, tables_dir))
 
 
 def duplicate_station_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station id on more than one mart row, with its row count."""
     return quality.duplicate_station_ids(tables.station_mart(spark, tables_dir))
 
 
 def null_latitude_longitude_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mart rows missing both coordinates (one NULL or '0.0' does not count)."""
     return quality.null_latitude_longitude_count(tables.station_mart(spark, tables_dir))
 
 
