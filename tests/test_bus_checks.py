@@ -64,3 +64,13 @@ def test_quarantine_size_and_delay(spark, workdir):
     assert set(late) == {(sf, 1), (sf, 5), ("station_status", 0)} and late[(sf, 1)] == 120000
     gaps = bus.offset_gaps(spark, tables_dir).collect()
     assert gaps == []
+
+
+def test_failed_publish_is_reported_not_raised(spark, workdir):
+    import os
+    env = spark.createDataFrame([("t", "k", "v")], "topic string, key string, value string")
+    failures = os.path.join(workdir, "failed")
+    from spokestream.operators.ingest import publish
+    assert publish(env, "no-such-format", os.path.join(workdir, "out"), failures_path=failures) == 1
+    assert spark.read.parquet(failures).count() == 1
+    assert publish(env, "json", os.path.join(workdir, "out")) == 0
