@@ -1,6 +1,7 @@
 """Exact nearest other station per network without comparing all pairs.
 
 Stations sharing one position are resolved first (distance 0, least other id).
+Longitude cells wrap at the antimeridian, so a block may span it.
 Every other station searches the 3x3 block of grid cells around it at a fine
 cell size; the best candidate is final when it is closer than any point
 outside the block can be.  Unresolved stations retry with cells twice as
@@ -20,9 +21,15 @@ from spokestream.functions.geo import EARTH_RADIUS_M, haversine
 START_CELL_DEGREES = 0.005
 
 
+def _columns_around(size: float) -> int:
+    """Cell columns around the globe; longitude cells wrap at the antimeridian."""
+    return max(1, int(math.floor(360.0 / size)))
+
+
 def _cells(df: DataFrame, size: float, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    n = _columns_around(size)
     return (df.withColumn("_cy", F.floor(F.col(lat) / size).cast("bigint"))
-            .withColumn("_cx", F.floor(F.col(lon) / size).cast("bigint")))
+            .withColumn("_cx", F.pmod(F.floor((F.col(lon) + 180.0) / size).cast("bigint"), F.lit(n))))
 
 
 def _guaranteed_m(lat, size: float):
@@ -68,7 +75,9 @@ def nearest_neighbors(stations: DataFrame) -> DataFrame:
                             for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
         probe = (p.select("*", F.explode(offsets).alias("o"))
                  .select("topic", "station_id", "latitude", "longitude",
-                         (F.col("_cy") + F.col("o.dy")).alias("_cy"), (F.col("_cx") + F.col("o.dx")).alias("_cx")))
+                         (F.col("_cy") + F.col("o.dy")).alias("_cy"),
+                         F.pmod(F.col("_cx") + F.col("o.dx"), F.lit(_columns_around(size))).alias("_cx"))
+                 .dropDuplicates(["topic", "station_id", "_cy", "_cx"]))
         t = _cells(targets, size, "t_lat", "t_lon")
         if final:  # one block covers every longitude: match the whole network
             probe = p.select("topic", "station_id", "latitude", "longitude").dropDuplicates(["topic", "station_id"])
