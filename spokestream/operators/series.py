@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokestream.operators.city import STATION_COLUMNS, TIE_BREAK_COLUMNS
+from spokestream.operators.city import TIE_BREAK_COLUMNS
 
 SERIES_KEY = ["topic", "station_id"]
 OBSERVATION_COLUMNS = ["topic", "station_id", "last_updated"] + TIE_BREAK_COLUMNS

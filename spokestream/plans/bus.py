@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from spokestream.functions import jsonvalue as jv
 from spokestream.functions.timefmt import utc_date_ms
 from spokestream.operators import city, gbfs, series
-from spokestream.operators.envelope import (CITY_LAYOUTS, RECORD_KEY, STATION_LIST_PATH,
-                                            decode_records, envelope_ok, layout_column,
-                                            parse_messages, producer_poll_seconds,
+from spokestream.operators.envelope import (RECORD_KEY, STATION_LIST_PATH, decode_records,
+                                            layout_column, parse_messages, producer_poll_seconds,
                                             read_city_messages, topic_layouts)
 from spokestream.operators.joins import join_small
 from spokestream.session import materialize
