@@ -5,14 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokestream.functions.timefmt import format_utc, minute_partitions
 from spokestream.operators import city
+from spokestream.operators.latest import mart_snapshot
 from spokestream.operators.envelope import read_city_messages
 from spokestream.sources import tables
 
-MART_COLUMNS = city.STATION_COLUMNS + ["year", "month", "day", "hour", "minute"]
-
-
 def checked_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All city elements of the bus dump with their validation verdict."""
     messages = read_city_messages(spark, tables.bus_records(spark, tables_dir),
@@ -32,28 +29,6 @@ def station_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return city.dedupe_elements(city.reject_rows(checked_elements(spark, tables_dir)))
 
 
-def latest_per_station(rows: DataFrame) -> DataFrame:
-    """The winning row per station_id (the key has no city; NULL ids form one
-    group).  A plain max of an ordered struct: partial aggregation runs
-    map-side, so even a station holding a third of all rows costs one row per
-    task in the shuffle, and repeated records cannot change the winner."""
-    win = rows.groupBy("station_id").agg(F.max(city.latest_struct()).alias("w"))
-    return win.select("station_id", "w.*")
-
-
-def to_mart_rows(latest: DataFrame) -> DataFrame:
-    """Render the mart's columns: UTC text time plus minute partition values."""
-    return latest.select(
-        "bikes_available", "docks_available", "is_renting", "is_returning",
-        format_utc(F.col("last_updated")).alias("last_updated"),
-        "station_id", "name", "latitude", "longitude",
-        *minute_partitions(F.col("last_updated")))
-
-
-def mart_snapshot(rows: DataFrame) -> DataFrame:
-    return to_mart_rows(latest_per_station(rows.select(*city.STATION_COLUMNS)))
-
-
 def station_mart_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest valid status of every station over all city feeds, in mart layout.
 

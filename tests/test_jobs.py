@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from spokestream.operators.latest import mart_snapshot
 from spokestream.plans import analytics, enrichment, jobs, stations
 from spokestream.sources import mart as mart_io
 from spokestream.sources import versioned
@@ -34,7 +35,7 @@ def test_observations_partitioned_by_topic_and_date(spark, sf_small, workdir):
 def test_monitor_appends_metrics_and_alerts(spark, workdir):
     mart = os.path.join(workdir, "mart")
     rows = [(1, 2, True, True, 1773000000, "a", "n", None, None), (1, 2, True, True, 1773000000, "b", "n", 1.0, 2.0)]
-    snap = stations.mart_snapshot(spark.createDataFrame(rows, "bikes_available int, docks_available int, "
+    snap = mart_snapshot(spark.createDataFrame(rows, "bikes_available int, docks_available int, "
         "is_renting boolean, is_returning boolean, last_updated bigint, station_id string, name string, "
         "latitude double, longitude double"))
     mart_io.write_mart(snap, mart)
@@ -74,8 +75,8 @@ def test_repair_mart_keeps_one_folder_per_station(spark, workdir):
     mart = os.path.join(workdir, "mart")
     schema = ("bikes_available int, docks_available int, is_renting boolean, is_returning boolean, "
               "last_updated bigint, station_id string, name string, latitude double, longitude double")
-    old = stations.mart_snapshot(spark.createDataFrame([(1, 1, True, True, 1773000000, "a", "x", 1.0, 1.0)], schema))
-    new = stations.mart_snapshot(spark.createDataFrame([(2, 2, True, True, 1773003600, "a", "x", 1.0, 1.0)], schema))
+    old = mart_snapshot(spark.createDataFrame([(1, 1, True, True, 1773000000, "a", "x", 1.0, 1.0)], schema))
+    new = mart_snapshot(spark.createDataFrame([(2, 2, True, True, 1773003600, "a", "x", 1.0, 1.0)], schema))
     mart_io.write_mart(old, mart)
     (new.write.mode("append").partitionBy(*mart_io.PARTITION_COLUMNS).options(**mart_io.CSV_OPTIONS).csv(mart))
     assert mart_io.read_mart_text(spark, mart).count() == 2

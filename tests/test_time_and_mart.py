@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from spokestream.functions.timefmt import format_utc, minute_partitions
-from spokestream.plans.stations import latest_per_station, mart_snapshot
+from spokestream.operators.latest import latest_per_station, mart_snapshot
 from spokestream.sources import mart as mart_io
 
 
