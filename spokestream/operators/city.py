@@ -25,7 +25,7 @@ ROW_COLUMNS = RECORD_KEY + ["element_index"] + STATION_COLUMNS
 REJECT_COLUMNS = RECORD_KEY + ["element_index", "reason", "element"]
 ELEMENT_KEY = RECORD_KEY + ["element_index"]
 
-# Verdict of the marker row that stands for an empty station list; it is
+# Outcome of the marker row that stands for an empty station list; it is
 # neither a valid row nor a reject, but keeps the message visible.
 EMPTY_LIST = "empty_list"
 ELEMENT_REASONS = ("schema", "datatype", "timestamp", "other")
@@ -146,7 +146,7 @@ def check_elements(elements: DataFrame) -> DataFrame:
 
 
 def checked_city_elements(city_messages: DataFrame) -> DataFrame:
-    """Every city element (and list-less message) with its verdict."""
+    """Every city element (and list-less message) with its validation outcome."""
     return check_elements(explode_station_lists(city_messages))
 
 

@@ -372,7 +372,7 @@ def _city_sql(body: str) -> str:
     return city_sql(body)
 
 
-# Per-record verdict counts over the city elements (see CITY_ELEMENTS_CTE).
+# Per-record outcome counts over the city elements (see CITY_ELEMENTS_CTE).
 SNAPSHOT_TOTALS_SQL = _city_sql("""
 , per AS (SELECT topic, kafka_partition, kafka_offset,
                  count(*) FILTER (WHERE reason IS NULL) AS valid_stations,

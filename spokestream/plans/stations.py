@@ -11,7 +11,7 @@ from spokestream.operators.envelope import read_city_messages
 from spokestream.sources import tables
 
 def checked_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All city elements of the bus dump with their validation verdict."""
+    """All city elements of the bus dump with their validation outcome."""
     messages = read_city_messages(spark, tables.bus_records(spark, tables_dir),
                                   tables.feed_config(spark, tables_dir))
     return city.checked_city_elements(messages)
