@@ -1,4 +1,5 @@
-"""Batch jobs write what their queries compute."""
+"""Batch jobs write what their queries compute.  Rows built inside the tests
+(stations, an HTML error page as a bus value) are made up for them."""
 
 import datetime as dt
 import os

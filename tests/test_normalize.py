@@ -1,4 +1,7 @@
-"""City-layout validation: one row per valid element, labelled rejects."""
+"""City-layout validation: one row per valid element, labelled rejects.
+
+Every message here is made up for the tests, including the deliberately
+corrupted ones (truncated bodies, HTML error pages, Latin-1 bytes)."""
 
 import json
 
