@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, StringType, StructField, StructType)
 
 from spokestream.functions.timefmt import parse_utc_text
+from spokestream.sources import versioned
 
 PARTITION_COLUMNS = ["year", "month", "day", "hour", "minute"]
 DATA_COLUMNS = ["bikes_available", "docks_available", "is_renting", "is_returning",
@@ -23,18 +24,28 @@ CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_mart(snapshot: DataFrame, path: str) -> None:
-    """Replace the whole mart with ``snapshot`` (static overwrite): no stale
-    minute folder survives, and a replay writes the same files."""
-    (snapshot.repartition(*PARTITION_COLUMNS)
-     .write.mode("overwrite").partitionBy(*PARTITION_COLUMNS)
-     .options(**CSV_OPTIONS).csv(path))
+def write_mart(snapshot: DataFrame, root: str, version: int | None = None) -> str:
+    """Publish ``snapshot`` as the mart's new current version: a fresh folder
+    under ``root`` holding headered CSV in year/month/day/hour/minute folders.
+    Readers switch to it once it is committed, so no stale minute folder of an
+    older snapshot shows through and nothing is deleted.  ``version`` is the
+    micro-batch id in streams (a replay writes identical files) and the wall
+    clock otherwise.  Returns the folder written."""
+    writer = (snapshot.repartition(*PARTITION_COLUMNS).write
+              .partitionBy(*PARTITION_COLUMNS).options(**CSV_OPTIONS))
+    return versioned.write(writer, root, versioned.clock_version() if version is None else version, "csv")
+
+
+def current_mart_path(spark: SparkSession, root: str) -> str:
+    """Folder of the current mart snapshot; a mart written by other tools
+    directly under ``root`` (no versions) is read as it is."""
+    return versioned.latest_path(spark, root) or root
 
 
 def read_mart_text(spark: SparkSession, path: str) -> DataFrame:
-    """The mart with data columns as text plus partition values and the data
-    file's path and modification time (from the file source metadata)."""
-    df = spark.read.schema(MART_TEXT_SCHEMA).options(**CSV_OPTIONS).csv(path)
+    """The current mart with data columns as text plus partition values and
+    the data file's path and modification time (file source metadata)."""
+    df = spark.read.schema(MART_TEXT_SCHEMA).options(**CSV_OPTIONS).csv(current_mart_path(spark, path))
     return df.select("*", F.col("_metadata.file_path").alias("file_path"),
                      F.col("_metadata.file_modification_time").alias("file_modified"))
 

@@ -1,37 +1,51 @@
-"""A table kept as numbered versions, for idempotent micro-batch merges.
+"""Tables kept as numbered versions under one root folder.
 
-Micro-batch ``b`` writes version ``b`` computed only from the newest committed
-version before ``b`` and the batch itself.  Replaying a batch after a failure
-recomputes and overwrites the same version, so a replay changes nothing, and
-readers always see a complete version (one with a ``_SUCCESS`` marker).
+Every write goes to a new folder ``v=<version>-<unique id>`` and is committed
+by Spark's ``_SUCCESS`` marker; nothing is overwritten or deleted.  Readers take
+the newest committed version, so a replacement is atomic for them, and a
+stale minute folder of an older mart can never show through.  A micro-batch
+``b`` writes version ``b`` computed only from the newest version before ``b``
+and the batch itself, so replaying a batch yields an identical version.
+Removing old versions is left to the table's retention policy.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+import uuid
 
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-def _fs(spark: SparkSession, root: str):
+
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path, jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
+def _parse(name: str):
+    if not name.startswith("v="):
+        return None
+    head = name[2:].split("-", 1)[0]
+    return int(head) if head.isdigit() else None
+
+
+def committed(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(version, path) of every committed version, oldest first."""
     fs, path, jvm = _fs(spark, root)
     if not fs.exists(path):
         return []
     out = []
     for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v=") and name[2:].isdigit():
+        v = _parse(st.getPath().getName())
+        if st.isDirectory() and v is not None:
             if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-    return sorted(out)
+                out.append((v, st.getModificationTime(), st.getPath().toString()))
+    return [(v, p) for v, _, p in sorted(out)]
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version}"
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    return sorted({v for v, _ in committed(spark, root)})
 
 
 def latest_before(spark: SparkSession, root: str, version: int | None = None) -> int | None:
@@ -39,12 +53,40 @@ def latest_before(spark: SparkSession, root: str, version: int | None = None) ->
     return vs[-1] if vs else None
 
 
-def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    v = latest_before(spark, root)
-    if v is None:
-        return None if schema is None else spark.createDataFrame([], schema)
-    return spark.read.parquet(version_path(root, v))
+def latest_path(spark: SparkSession, root: str, before: int | None = None) -> str | None:
+    """Folder of the newest committed version (before ``before`` if given)."""
+    rows = [(v, p) for v, p in committed(spark, root) if before is None or v < before]
+    return rows[-1][1] if rows else None
+
+
+def version_path(spark: SparkSession, root: str, version: int) -> str | None:
+    """Folder of one committed version (the newest attempt if it was replayed)."""
+    rows = [p for v, p in committed(spark, root) if v == version]
+    return rows[-1] if rows else None
+
 
+def new_version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v={version}-{uuid.uuid4().hex[:12]}"
 
-def write_version(df: DataFrame, root: str, version: int) -> None:
-    df.write.mode("overwrite").parquet(version_path(root, version))
+
+def clock_version() -> int:
+    """A version number for writes outside micro-batches: wall-clock ms."""
+    return int(time.time() * 1000)
+
+
+def write(writer: DataFrameWriter, root: str, version: int, fmt: str = "parquet") -> str:
+    """Save with ``writer`` into a new folder for ``version``; returns it."""
+    path = new_version_path(root, version)
+    writer.mode("errorifexists").format(fmt).save(path)
+    return path
+
+
+def write_version(df: DataFrame, root: str, version: int) -> str:
+    return write(df.write, root, version)
+
+
+def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    p = latest_path(spark, root)
+    if p is None:
+        return None if schema is None else spark.createDataFrame([], schema)
+    return spark.read.parquet(p)

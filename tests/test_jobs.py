@@ -78,7 +78,8 @@ def test_repair_mart_keeps_one_folder_per_station(spark, workdir):
               "last_updated bigint, station_id string, name string, latitude double, longitude double")
     old = mart_snapshot(spark.createDataFrame([(1, 1, True, True, 1773000000, "a", "x", 1.0, 1.0)], schema))
     new = mart_snapshot(spark.createDataFrame([(2, 2, True, True, 1773003600, "a", "x", 1.0, 1.0)], schema))
-    mart_io.write_mart(old, mart)
+    # a mart written by another tool straight into its folder, left with a stale minute
+    old.write.partitionBy(*mart_io.PARTITION_COLUMNS).options(**mart_io.CSV_OPTIONS).csv(mart)
     (new.write.mode("append").partitionBy(*mart_io.PARTITION_COLUMNS).options(**mart_io.CSV_OPTIONS).csv(mart))
     assert mart_io.read_mart_text(spark, mart).count() == 2
     out = os.path.join(workdir, "repaired")

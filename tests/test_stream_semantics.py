@@ -7,6 +7,7 @@ import os
 
 from spokestream.plans import enrichment
 from spokestream.sources import mart as mart_io
+from spokestream.sources import versioned
 from spokestream.sources.bus_stream import bus_stream
 from spokestream.streaming import jobs
 from tests import helpers
@@ -55,7 +56,7 @@ def test_enrichment_stream_matches_batch_on_timely_input(spark, workdir):
     for q in jobs.start_enrichment(s, i, os.path.join(workdir, "pairs"), jobs.file_snapshot_sink(out, "parquet"),
                                    os.path.join(workdir, "ck"), available_now=True):
         q.awaitTermination()
-    got = sorted(r.value for r in spark.read.parquet(out).collect())
+    got = sorted(r.value for r in versioned.read_latest(spark, out).collect())
     tables_dir = os.path.join(workdir, "tables")
     helpers.bus_df(spark, [r for b in batches for r in b]).write.parquet(os.path.join(tables_dir, "bus_records.parquet"))
     want = sorted(r.value for r in enrichment.station_enrichment(spark, tables_dir).collect())

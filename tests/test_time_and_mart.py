@@ -64,18 +64,22 @@ def test_mart_round_trip_and_full_replace(spark, workdir):
     snap = mart_snapshot(spark.createDataFrame(rows, STATION_SCHEMA))
     path = os.path.join(workdir, "mart")
     mart_io.write_mart(snap, path)
-    folder = os.path.join(path, "year=2019", "month=11", "day=28", "hour=5", "minute=9")
-    assert os.path.isdir(folder)
+    minute = os.path.join("year=2019", "month=11", "day=28", "hour=5", "minute=9")
+    first = mart_io.current_mart_path(spark, path).replace("file:", "")
+    assert os.path.isdir(os.path.join(first, minute))
     back = mart_io.read_mart_minute(spark, path, 2019, 11, 28, 5, 9).orderBy("last_updated").collect()
     assert [r.station_id for r in back] == ["s1", "s2", "s3"]
     assert back[0].name == "Mercado Way, at 'Sierra' Rd"
     assert back[1].name == 'Webster "St"\nat Clay St'
     assert back[2].latitude is None and back[2].name is None
     assert back[0].bikes_available == 16 and back[0].is_renting is True
-    # a later snapshot moves s1 to another minute: the old folder must not survive
+    # a later snapshot moves s1 to another minute: the current mart holds no
+    # stale minute folder, and the earlier snapshot is left untouched
     later = mart_snapshot(spark.createDataFrame([(1, 1, True, True, 1574921352, "s1", "m", 1.0, 1.0)],
                                                 STATION_SCHEMA))
     mart_io.write_mart(later, path)
-    assert not os.path.exists(folder)
+    current = mart_io.current_mart_path(spark, path).replace("file:", "")
+    assert current != first and not os.path.exists(os.path.join(current, minute))
+    assert os.path.isdir(os.path.join(first, minute))
     text = mart_io.read_mart_text(spark, path)
     assert text.count() == 1
