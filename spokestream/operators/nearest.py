@@ -76,8 +76,9 @@ def nearest_neighbors(stations: DataFrame) -> DataFrame:
         probe = (p.select("*", F.explode(offsets).alias("o"))
                  .select("topic", "station_id", "latitude", "longitude",
                          (F.col("_cy") + F.col("o.dy")).alias("_cy"),
-                         F.pmod(F.col("_cx") + F.col("o.dx"), F.lit(_columns_around(size))).alias("_cx"))
-                 .dropDuplicates(["topic", "station_id", "_cy", "_cx"]))
+                         F.pmod(F.col("_cx") + F.col("o.dx"), F.lit(_columns_around(size))).alias("_cx")))
+        if _columns_around(size) < 3:  # wrapped neighbour columns coincide
+            probe = probe.dropDuplicates(["topic", "station_id", "_cy", "_cx"])
         t = _cells(targets, size, "t_lat", "t_lon")
         if final:  # one block covers every longitude: match the whole network
             probe = p.select("topic", "station_id", "latitude", "longitude").dropDuplicates(["topic", "station_id"])
