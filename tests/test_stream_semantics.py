@@ -98,3 +98,15 @@ def test_windowed_availability_appends_closed_hours(spark, workdir):
                                      out, os.path.join(workdir, "ck"), available_now=True).awaitTermination()
     rows = sorted((r.hour.hour, r.observations, r.avg_bikes) for r in spark.read.parquet(out).collect())
     assert rows == [(10, 2, 5.0), (11, 1, 1.0)]
+
+
+def test_empty_micro_batch_keeps_the_mart(spark, workdir):
+    sf = ("station_data_sf", "producer_station-san_francisco")
+    snap = helpers.envelope(sf[1], helpers.city_payload([helpers.citybike(id_="a"), helpers.citybike(id_="b")]))
+    src = os.path.join(workdir, "src")
+    write_batches(spark, src, [[(sf[0], 0, 0, snap)], [], [("station_data_other", 0, 0, "not a feed")]])
+    mart = os.path.join(workdir, "mart")
+    for q in jobs.start_station_mart(bus_stream(spark, src, max_per_trigger=1), {"station_data_sf": "citybikes"},
+                                     mart, os.path.join(workdir, "ck"), available_now=True):
+        q.awaitTermination()
+    assert sorted(r.station_id for r in mart_io.read_mart_text(spark, mart).collect()) == ["a", "b"]
