@@ -90,3 +90,12 @@ def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None
     if p is None:
         return None if schema is None else spark.createDataFrame([], schema)
     return spark.read.parquet(p)
+
+
+def superseded(spark: SparkSession, root: str, keep: int = 2) -> list[str]:
+    """Folders a retention job may remove: every committed version except the
+    newest ``keep`` versions (all attempts of a kept version are kept).  The
+    library itself never deletes; this only lists."""
+    rows = committed(spark, root)
+    kept = set(sorted({v for v, _ in rows})[-keep:]) if keep > 0 else set()
+    return [p for v, p in rows if v not in kept]

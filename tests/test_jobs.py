@@ -111,3 +111,14 @@ def test_rows_and_rejects_tables(spark, sf_mid, workdir):
     jobs.write_rows_and_rejects(spark, sf_mid, rows, rej)
     assert key(spark.read.parquet(rows)) == key(stations.normalized_station_rows(spark, sf_mid))
     assert key(spark.read.parquet(rej)) == key(stations.station_rejects(spark, sf_mid))
+
+
+def test_superseded_versions_are_listed_not_removed(spark, workdir):
+    root = os.path.join(workdir, "table")
+    df = spark.createDataFrame([(1,)], "x int")
+    for v in (1, 2, 3, 3):  # version 3 written twice, as a replayed batch would be
+        versioned.write_version(df, root, v)
+    old = versioned.superseded(spark, root, keep=2)
+    assert len(old) == 1 and "/v=1-" in old[0]
+    assert versioned.committed_versions(spark, root) == [1, 2, 3]
+    assert versioned.read_latest(spark, root).count() == 1
