@@ -34,7 +34,7 @@ def read_messages(bus: DataFrame, topics) -> DataFrame:
     return parse_messages(decode_records(bus.where(F.col("topic").isin(list(topics)))))
 
 
-def _lenient_count(v: Column) -> Column:
+def lenient_count(v: Column) -> Column:
     """JSON null -> 0, number -> truncated int, anything else -> NULL."""
     t = jv.json_type(v)
     return (F.when(t == "VOID", F.lit(0))
@@ -59,7 +59,7 @@ def declared_int(v: Column) -> Column:
     return F.when(t.isin(*_INT_TYPES) & (x >= jv.INT32_MIN) & (x <= jv.INT32_MAX), x.cast("int"))
 
 
-def _gbfs_elements(messages: DataFrame) -> DataFrame:
+def gbfs_elements(messages: DataFrame) -> DataFrame:
     """Object elements of ``payload.data.stations`` with the message time."""
     arr = jv.station_array(F.col("msg"), "$.payload.data.stations")
     lu = F.try_variant_get("msg", "$.payload.last_updated", "double")
@@ -73,10 +73,10 @@ def gbfs_status(messages: DataFrame) -> DataFrame:
     """GBFS status elements to status rows; e-bikes are not added and the time
     is the message's ``last_updated``."""
     el = F.col("el")
-    return _gbfs_elements(messages).select(
+    return gbfs_elements(messages).select(
         *RECORD_KEY, F.col("element_index").cast("int").alias("element_index"),
-        _lenient_count(jv.field(el, "$.num_bikes_available")).alias("bikes_available"),
-        _lenient_count(jv.field(el, "$.num_docks_available")).alias("docks_available"),
+        lenient_count(jv.field(el, "$.num_bikes_available")).alias("bikes_available"),
+        lenient_count(jv.field(el, "$.num_docks_available")).alias("docks_available"),
         _lenient_flag(jv.field(el, "$.is_renting")).alias("is_renting"),
         _lenient_flag(jv.field(el, "$.is_returning")).alias("is_returning"),
         F.col("message_updated").alias("last_updated"),
@@ -86,7 +86,7 @@ def gbfs_status(messages: DataFrame) -> DataFrame:
 def gbfs_information(messages: DataFrame) -> DataFrame:
     """GBFS information elements to information rows (lat/lon renamed)."""
     el = F.col("el")
-    return _gbfs_elements(messages).select(
+    return gbfs_elements(messages).select(
         *RECORD_KEY, F.col("element_index").cast("int").alias("element_index"),
         F.try_variant_get(el, "$.station_id", "string").alias("station_id"),
         F.try_variant_get(el, "$.name", "string").alias("name"),
@@ -121,7 +121,7 @@ def gbfs_status_declared(messages: DataFrame) -> DataFrame:
     el = F.col("el")
     flag = lambda p: F.when(declared_int(jv.field(el, p)).isNotNull(),
                             declared_int(jv.field(el, p)) == 1)
-    return _gbfs_elements(messages).select(
+    return gbfs_elements(messages).select(
         F.try_variant_get(el, "$.station_id", "string").alias("station_id"),
         (declared_int(jv.field(el, "$.num_bikes_available"))
          + declared_int(jv.field(el, "$.num_ebikes_available"))).alias("bikes_available"),

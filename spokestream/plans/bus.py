@@ -23,11 +23,11 @@ LATE_AFTER_MS = 60_000
 PAYLOAD_MARKER = '"payload": '
 
 
-def _parsed_all(spark, tables_dir) -> DataFrame:
+def parsed_records(spark, tables_dir) -> DataFrame:
     return parse_messages(decode_records(tables.bus_records(spark, tables_dir)))
 
 
-def _with_layout(spark, tables_dir, parsed: DataFrame) -> DataFrame:
+def with_layouts(spark, tables_dir, parsed: DataFrame) -> DataFrame:
     layouts = topic_layouts(tables.feed_config(spark, tables_dir))
     return parsed.withColumn("layout", layout_column(F.col("topic"), layouts))
 
@@ -57,13 +57,13 @@ def quarantine_reasons(parsed: DataFrame) -> DataFrame:
 
 def quarantined_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record whose envelope or payload cannot yield a station list."""
-    parsed = _with_layout(spark, tables_dir, _parsed_all(spark, tables_dir))
+    parsed = with_layouts(spark, tables_dir, parsed_records(spark, tables_dir))
     q = quarantine_reasons(parsed).where(F.col("reason").isNotNull())
     return q.select(*RECORD_KEY, "reason", "kafka_ts").dropDuplicates(RECORD_KEY)
 
 
 def _message_ids(spark, tables_dir) -> DataFrame:
-    p = _parsed_all(spark, tables_dir)
+    p = parsed_records(spark, tables_dir)
     return (p.where(F.col("message_id").isNotNull())
             .select(*RECORD_KEY, "kafka_ts", "message_id").dropDuplicates(RECORD_KEY))
 
@@ -87,8 +87,8 @@ def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.unix_millis("last_ts") - F.unix_millis("first_ts")).alias("spread_ms"))
 
 
-def _delays(spark, tables_dir) -> DataFrame:
-    p = _parsed_all(spark, tables_dir).where(F.col("ingestion_time").isNotNull())
+def record_delays(spark, tables_dir) -> DataFrame:
+    p = parsed_records(spark, tables_dir).where(F.col("ingestion_time").isNotNull())
     d = p.select(*RECORD_KEY, "kafka_ts", "message_id", "ingestion_time",
                  (F.unix_millis("kafka_ts") - F.col("ingestion_time")).alias("delay_ms"))
     return d.dropDuplicates(RECORD_KEY)
@@ -96,7 +96,7 @@ def _delays(spark, tables_dir) -> DataFrame:
 
 def bus_delay_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic: records, least, greatest and mean fetch-to-bus delay, and records over one minute late."""
-    d = _delays(spark, tables_dir)
+    d = record_delays(spark, tables_dir)
     return d.groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"), F.min("delay_ms").alias("min_delay_ms"),
         F.max("delay_ms").alias("max_delay_ms"), F.avg("delay_ms").alias("avg_delay_ms"),
@@ -105,13 +105,13 @@ def bus_delay_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that reached the bus more than a minute after they were fetched."""
-    d = _delays(spark, tables_dir).where(F.col("delay_ms") > LATE_AFTER_MS)
+    d = record_delays(spark, tables_dir).where(F.col("delay_ms") > LATE_AFTER_MS)
     return d.select(*RECORD_KEY, "message_id", "ingestion_time", "kafka_ts", "delay_ms")
 
 
 def delay_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 95th and 99th percentile of the fetch-to-bus delay per topic."""
-    d = _delays(spark, tables_dir)
+    d = record_delays(spark, tables_dir)
     q = F.percentile_approx("delay_ms", [0.5, 0.95, 0.99], 20000)
     agg = d.groupBy("topic").agg(F.count(F.lit(1)).alias("records"), q.alias("q"))
     return agg.select("topic", "records", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"),
@@ -131,7 +131,7 @@ def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def poll_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gaps between consecutive fetches longer than three poll intervals."""
-    p = _parsed_all(spark, tables_dir)
+    p = parsed_records(spark, tables_dir)
     fetches = (p.where(F.col("is_json_object") & F.col("producer_id").isNotNull()
                        & F.col("ingestion_time").isNotNull())
                .select("producer_id", "ingestion_time").distinct())
@@ -244,7 +244,7 @@ def reject_rates_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def element_key_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which sets of element keys each feed sends, and when."""
-    parsed = _with_layout(spark, tables_dir, _parsed_all(spark, tables_dir))
+    parsed = with_layouts(spark, tables_dir, parsed_records(spark, tables_dir))
     ok = parsed.where(F.col("is_json_object"))
     el = ok.select(*RECORD_KEY, "kafka_ts", F.posexplode(_station_list(F.col("layout"))).alias("element_index", "el"))
     keys = F.try_variant_get(F.col("el"), "$", "map<string,variant>")
@@ -260,7 +260,7 @@ def duplicate_ids_across_feeds(spark: SparkSession, tables_dir: str) -> DataFram
     """Station ids used by more than one feed."""
     from spokestream.plans import enrichment
     c = _city_checked_narrow(spark, tables_dir).where(F.col("reason").isNull())
-    s = enrichment._status_rows(spark, tables_dir)
+    s = enrichment.routed_status_rows(spark, tables_dir)
     ids = (c.select("station_id", "topic").unionByName(s.select("station_id", "topic"))
            .where(F.col("station_id").isNotNull()).distinct())
     agg = ids.groupBy("station_id").agg(F.array_sort(F.collect_list("topic")).alias("topics"))

@@ -47,7 +47,7 @@ def test_availability_quantiles_ranks(spark, sf):
 
 
 def test_delay_quantiles_ranks(spark, sf):
-    d = bus._delays(spark, sf).select("topic", "delay_ms").collect()
+    d = bus.record_delays(spark, sf).select("topic", "delay_ms").collect()
     by = {}
     for r in d:
         by.setdefault(r.topic, []).append(r.delay_ms)
