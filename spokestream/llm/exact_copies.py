@@ -11,7 +11,7 @@ others.  Of repeated rows (same id, same text) one stays.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokestream.session import materialize
@@ -86,11 +86,13 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     maybe = tested.where("maybe").drop("maybe")
     groups = maybe.groupBy("text_sha256").agg(
         F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    same = Window.partitionBy("text_sha256", "id").orderBy("id")
-    shared = (maybe.withColumn("again", F.row_number().over(same)).join(groups, "text_sha256")
+    # repeated rows are counted first and written out again last, one of them as kept
+    repeats = maybe.groupBy("text_sha256", "id").agg(F.count(F.lit(1)).alias("times"))
+    shared = (repeats.join(groups, "text_sha256")
+              .select("*", F.explode(F.sequence(F.lit(1).cast("long"), "times")).alias("nth"))
               .select("id", "keep_id", "group_size",
-                      (F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("again") == 1))
-                      .alias("kept"), "text_sha256"))
+                      (F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("nth") == 1)).alias("kept"),
+                      "text_sha256"))
     return alone.unionByName(shared)
 
 

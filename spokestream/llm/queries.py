@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokestream.llm import exact_copies, quality_rules, secret_spans, source_mix, toxic_spans, window_packing
+from spokestream.llm import (exact_copies, language_model, near_copies, near_vectors, quality_rules, secret_spans,
+                             source_mix, toxic_spans, window_packing)
 from spokestream.sources.tables import read_table
 
 
@@ -17,6 +18,21 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def text_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability and perplexity of every document under a model of the training fold."""
+    return language_model.score_texts(read_table(spark, sf_dir, "documents"))
+
+
+def near_vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and group of every embedding."""
+    return near_vectors.vector_classes(read_table(spark, sf_dir, "embeddings"))
+
+
+def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near copies and the one that stays."""
+    return near_copies.near_copy_classes(read_table(spark, sf_dir, "documents"))
+
+
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's cell, sampling probability and draw."""
     return source_mix.document_draws(read_table(spark, sf_dir, "documents"))

@@ -53,11 +53,11 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     while reach <= most and step.where("up is not null").limit(1).count():
         far = step.select(F.col("tree").alias("t"), F.col("id").alias("i"), F.col("up").alias("u"),
                           F.col("total").alias("s"), F.col("depth").alias("d"))
-        step = materialize(
-            step.join(far, F.col("tree").eqNullSafe(F.col("t")) & (F.col("up") == F.col("i")), "left")
-            .select("tree", "id", F.col("u").alias("up"),
-                    (F.col("total") + F.coalesce("s", F.lit(0.0))).alias("total"),
-                    (F.col("depth") + F.coalesce("d", F.lit(0))).alias("depth")))
+        further = step.where("up is not null").join(
+            far, F.col("tree").eqNullSafe(F.col("t")) & (F.col("up") == F.col("i"))).select(
+            "tree", "id", F.col("u").alias("up"), (F.col("total") + F.col("s")).alias("total"),
+            (F.col("depth") + F.col("d")).alias("depth"))
+        step = materialize(step.where("up is null").unionByName(further))
         steps.append(step)
         reach *= 2
 
