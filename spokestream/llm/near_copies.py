@@ -37,6 +37,7 @@ SHINGLE = 5
 PERCENT = 75
 TOKENS, TREES, FIRST_TREES, DEPTH = 32, 24, 4, 3
 NODE = 128     # members of a node, or of a block, that are compared with each other
+OUTSIDE = 256  # members outside a large node's main group that meet as many others at a time
 SHARED = 16    # members of a large node that are in each of its blocks
 CACHED_WORDS = 400_000
 
@@ -216,14 +217,13 @@ def _outsiders(large: DataFrame) -> DataFrame:
         "node", (-F.col("most")["col2"]).alias("main"))
     rows = (large.join(main, "node").groupBy("main", "id").agg(F.max(F.col("group") != F.col("main")).alias("outside")))
     sizes = rows.groupBy("main").agg(F.count(F.lit(1)).alias("all"), F.sum(F.col("outside").cast("int")).alias("out"))
-    half = NODE // 2
     sized = rows.join(sizes.where("out > 0"), "main")
 
     def part(n: str, name: str):
-        return F.pmod(F.xxhash64("id", F.lit(name)), F.ceil(F.col(n) / half)).cast("int")
+        return F.pmod(F.xxhash64("id", F.lit(name)), F.ceil(F.col(n) / OUTSIDE)).cast("int")
 
     def every(n: str):
-        return F.sequence(F.lit(0), F.ceil(F.col(n) / half).cast("int") - 1)
+        return F.sequence(F.lit(0), F.ceil(F.col(n) / OUTSIDE).cast("int") - 1)
 
     asked = sized.where("outside").select("main", "id", part("out", "out").alias("row"), F.explode(every("all")).alias("column"))
     seen = sized.select("main", "id", F.explode(every("out")).alias("row"), part("all", "all").alias("column"))
