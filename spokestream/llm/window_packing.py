@@ -13,6 +13,7 @@ Only a task's last window needs padding.
 from __future__ import annotations
 
 import os
+from array import array
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 
@@ -46,12 +47,17 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [t.split() for t in texts]
+        # the tokenizer lower-cases, but for its control strings
+        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
         if len(self) > CACHED_WORDS:
             self.clear()
-        new = list(set().union(*split).difference(self))
+        new = set().union(*split).difference(self)
+        # a single stop behind a letter or digit is a token of its own
+        stopped = [w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalnum()]
+        new = list(new.difference(stopped).union((w[:-1] for w in stopped), (b".", b",")).difference(self))
         found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.update(zip(new, (b"".join(i.to_bytes(4, "little") for i in x.ids) for x in found)))
+        self.update(zip(new, (array("I", x.ids).tobytes() for x in found)))
+        self.update((w, self[w[:-1]] + self[w[-1:]]) for w in stopped)
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
