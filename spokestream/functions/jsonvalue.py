@@ -24,9 +24,18 @@ def decode_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def parse(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; malformed text gives SQL NULL."""
-    return F.try_parse_json(text)
+def parse_alone(text: Column) -> Column:
+    """Parse JSON text as the first of two items, the second being 0; malformed text
+    gives SQL NULL.  The parser ignores text behind a complete value, but not between
+    items, so :func:`alone` can tell whether there was any."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+
+
+def alone(items: Column) -> Column:
+    """The value that ``parse_alone`` has read, NULL if text followed it."""
+    second = F.try_variant_get(items, "$[1]", "int")
+    third = F.variant_get(items, "$[2]", "variant")
+    return F.when((second == 0) & third.isNull(), field(items, "$[0]"))
 
 
 def looks_like_object(text: Column) -> Column:
@@ -62,13 +71,13 @@ def as_string(v: Column) -> Column:
 
 
 def truncate_to_int(x: Column) -> Column:
-    """Double to int toward zero, saturating at the int32 bounds."""
-    return F.greatest(F.least(x, F.lit(float(INT32_MAX))), F.lit(float(INT32_MIN))).cast("int")
+    """Double to int toward zero, saturating at the int32 bounds; null stays null."""
+    return F.when(x.isNotNull(), F.greatest(F.least(x, F.lit(float(INT32_MAX))), F.lit(float(INT32_MIN)))).cast("int")
 
 
 def truncate_to_long(x: Column) -> Column:
-    """Double to bigint toward zero, saturating at the int64 bounds."""
-    return F.greatest(F.least(x, F.lit(9.2e18)), F.lit(-9.2e18)).cast("bigint")
+    """Double to bigint toward zero, saturating at the int64 bounds; null stays null."""
+    return F.when(x.isNotNull(), F.greatest(F.least(x, F.lit(9.2e18)), F.lit(-9.2e18))).cast("bigint")
 
 
 def number_or_null(v: Column) -> Column:

@@ -26,16 +26,11 @@ STATION_LIST_PATH = {
     "gbfs_information": "$.payload.data.stations",
 }
 
-# Largest feed configuration accepted as a literal lookup on the driver.
-MAX_CONFIG_ROWS = 100_000
-
 
 def topic_layouts(feed_config: DataFrame) -> dict[str, str]:
-    """Topic -> layout from the feed configuration (a small, bounded table)."""
-    rows = (feed_config.select("topic", "layout").distinct()
-            .limit(MAX_CONFIG_ROWS + 1).collect())
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError("feed configuration is too large to use as a lookup")
+    """Topic -> layout from the feed configuration, which is the list of topics that a
+    job subscribes to."""
+    rows = feed_config.select("topic", "layout").distinct().collect()
     return {r["topic"]: r["layout"] for r in rows if r["topic"] is not None}
 
 
@@ -67,8 +62,10 @@ def parse_messages(records: DataFrame) -> DataFrame:
     Adds ``msg`` (VARIANT or NULL), ``is_json_object``, ``producer_id``,
     ``message_id``, ``ingestion_time`` (epoch ms) and ``declared_size``.
     """
-    msg = jv.parse(F.col("text"))
-    parsed = records.withColumn("msg", msg)
+    # a filter on a parsed field would carry the parse below it and repeat it there;
+    # none moves below a generated column
+    items = records.select("*", F.explode(F.array(jv.parse_alone(F.col("text")))).alias("_items"))
+    parsed = items.select(*records.columns, F.explode(F.array(jv.alone(F.col("_items")))).alias("msg"))
     return parsed.select(
         "*",
         (F.col("msg").isNotNull() & jv.looks_like_object(F.col("text"))).alias("is_json_object"),

@@ -15,7 +15,6 @@ from spokestream.operators import city, gbfs, series
 from spokestream.operators.envelope import (RECORD_KEY, STATION_LIST_PATH, decode_records,
                                             layout_column, parse_messages, producer_poll_seconds,
                                             read_city_messages, topic_layouts)
-from spokestream.operators.joins import join_small
 from spokestream.session import materialize
 from spokestream.sources import tables
 
@@ -137,7 +136,7 @@ def poll_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
                .select("producer_id", "ingestion_time").distinct())
     polls = producer_poll_seconds(tables.feed_config(spark, tables_dir))
     nb = series.neighbors(fetches, ["producer_id"], "ingestion_time", [], bucket_seconds=86_400_000)
-    nb = join_small(nb, polls, "producer_id")
+    nb = nb.join(polls, "producer_id")
     gap = F.col("next_ingestion_time") - F.col("ingestion_time")
     return nb.where(gap > F.col("poll_seconds") * 3000).select(
         "producer_id", F.col("ingestion_time").alias("gap_start_ms"),
@@ -150,9 +149,8 @@ def size_header_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = F.col("value").cast("string")
     prefix_bytes = F.octet_length(F.substring_index(raw, PAYLOAD_MARKER, 1))
     actual = F.octet_length("value") - prefix_bytes - len(PAYLOAD_MARKER.encode()) - 1
-    rows = bus.select(*RECORD_KEY, F.instr(raw, PAYLOAD_MARKER).alias("at"), actual.alias("actual_size"),
-                      F.try_variant_get(jv.parse(jv.decode_text(F.col("value"))), "$.metadata.size",
-                                        "bigint").alias("declared_size"))
+    rows = parse_messages(decode_records(bus, "value")).select(
+        *RECORD_KEY, F.instr(raw, PAYLOAD_MARKER).alias("at"), actual.alias("actual_size"), "declared_size")
     rows = rows.where((F.col("at") > 0) & F.col("declared_size").isNotNull() & (F.col("declared_size") != -1))
     return (rows.where(F.col("declared_size") != F.col("actual_size"))
             .select(*RECORD_KEY, "declared_size", F.col("actual_size").cast("bigint").alias("actual_size"))

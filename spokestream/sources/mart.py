@@ -24,16 +24,15 @@ CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_mart(snapshot: DataFrame, root: str, version: int | None = None) -> str:
+def write_mart(snapshot: DataFrame, root: str, source="") -> str:
     """Publish ``snapshot`` as the mart's new current version: a fresh folder
     under ``root`` holding headered CSV in year/month/day/hour/minute folders.
     Readers switch to it once it is committed, so no stale minute folder of an
-    older snapshot shows through and nothing is deleted.  ``version`` is the
-    micro-batch id in streams (a replay writes identical files) and the wall
-    clock otherwise.  Returns the folder written."""
+    older snapshot shows through and nothing is deleted.  ``source`` names
+    the micro-batch in streams, so that a replay writes nothing.  Returns the folder written."""
     writer = (snapshot.repartition(*PARTITION_COLUMNS).write
               .partitionBy(*PARTITION_COLUMNS).options(**CSV_OPTIONS))
-    return versioned.write(writer, root, versioned.clock_version() if version is None else version, "csv")
+    return versioned.write(snapshot.sparkSession, writer, root, source, "csv")
 
 
 def current_mart_path(spark: SparkSession, root: str) -> str:

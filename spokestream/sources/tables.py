@@ -19,27 +19,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-# Largest input, in bytes, that may be redistributed before parsing.
-SPREAD_MAX_BYTES = 64 * 1024 ** 3
-
-
-def spread(df: DataFrame, min_partitions: int | None = None,
-           max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
-    """Spread a small scan with fewer splits than the cluster has cores.
-
-    JSON parsing is CPU-bound; a dump stored as a few large row groups would
-    otherwise be parsed by a few tasks.  Only inputs the optimizer estimates
-    below ``max_bytes`` are redistributed: a large table already has many
-    splits and its raw values are never shuffled."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(target) if size <= max_bytes else df
+# Session setting: deal bus records out to so many partitions before they are parsed.
+# Off by default.  It helps when a dump has fewer row groups than the cluster has cores,
+# and costs a shuffle of the raw messages.
+BUS_PARTITIONS = "spokestream.bus.partitions"
 
 
 def bus_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "bus_records"))
+    records = read_table(spark, tables_dir, "bus_records")
+    parts = spark.conf.get(BUS_PARTITIONS, None)
+    return records.repartition(int(parts)) if parts else records
 
 
 def feed_config(spark: SparkSession, tables_dir: str) -> DataFrame:

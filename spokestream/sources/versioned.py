@@ -1,17 +1,16 @@
 """Tables kept as numbered versions under one root folder.
 
-Every write goes to a new folder ``v=<version>-<unique id>`` and is committed
-by Spark's ``_SUCCESS`` marker; nothing is overwritten or deleted.  Readers take
-the newest committed version, so a replacement is atomic for them, and a
-stale minute folder of an older mart can never show through.  A micro-batch
-``b`` writes version ``b`` computed only from the newest version before ``b``
-and the batch itself, so replaying a batch yields an identical version.
-Removing old versions is left to the table's retention policy.
+Every write goes to a new folder ``v=<number>-<source>-<unique id>`` and is committed by
+Spark's ``_SUCCESS`` marker; nothing is overwritten or deleted.  Numbers grow by one from
+whichever write came before, a batch job's or a stream's, so readers, who take the
+newest committed version, always see the last write.  ``source`` names the query and the
+micro-batch that a version comes from; a batch that is replayed finds its version and
+writes nothing.  Removing old versions is left to the table's retention policy.
 """
 
 from __future__ import annotations
 
-import time
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -53,36 +52,35 @@ def latest_before(spark: SparkSession, root: str, version: int | None = None) ->
     return vs[-1] if vs else None
 
 
-def latest_path(spark: SparkSession, root: str, before: int | None = None) -> str | None:
-    """Folder of the newest committed version (before ``before`` if given)."""
-    rows = [(v, p) for v, p in committed(spark, root) if before is None or v < before]
+def latest_path(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest committed version."""
+    rows = committed(spark, root)
     return rows[-1][1] if rows else None
 
 
-def version_path(spark: SparkSession, root: str, version: int) -> str | None:
-    """Folder of one committed version (the newest attempt if it was replayed)."""
-    rows = [p for v, p in committed(spark, root) if v == version]
-    return rows[-1] if rows else None
-
-
-def new_version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version}-{uuid.uuid4().hex[:12]}"
+def batch_source(checkpoint: str, batch_id: int) -> str:
+    """Names a micro-batch of the query that keeps its state in ``checkpoint``."""
+    return f"{hashlib.sha1(checkpoint.encode()).hexdigest()[:12]}.{batch_id}"
 
 
-def clock_version() -> int:
-    """A version number for writes outside micro-batches: wall-clock ms."""
-    return int(time.time() * 1000)
+def written(spark: SparkSession, root: str, source) -> str | None:
+    """Folder of the version that a source has committed, if any."""
+    return next((p for _, p in committed(spark, root) if p.rsplit("/", 1)[-1].split("-")[1] == str(source)), None)
 
 
-def write(writer: DataFrameWriter, root: str, version: int, fmt: str = "parquet") -> str:
-    """Save with ``writer`` into a new folder for ``version``; returns it."""
-    path = new_version_path(root, version)
-    writer.mode("errorifexists").format(fmt).save(path)
-    return path
+def write(spark: SparkSession, writer: DataFrameWriter, root: str, source="", fmt: str = "parquet") -> str:
+    """Save with ``writer`` as the next version and return its folder; a source that has
+    committed a version already writes nothing."""
+    done = written(spark, root, source) if source != "" else None
+    if done is None:
+        number = (latest_before(spark, root) or 0) + 1
+        done = f"{root.rstrip('/')}/v={number}-{source}-{uuid.uuid4().hex[:12]}"
+        writer.mode("errorifexists").format(fmt).save(done)
+    return done
 
 
-def write_version(df: DataFrame, root: str, version: int) -> str:
-    return write(df.write, root, version)
+def write_version(df: DataFrame, root: str, source="") -> str:
+    return write(df.sparkSession, df.write, root, source)
 
 
 def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:

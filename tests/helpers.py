@@ -1,5 +1,5 @@
-"""Builders of small bus dumps for tests.  All feeds, ids and names here are
-made up for the tests."""
+"""Builders of small bus dumps for tests.  The stations are made up for the tests; topics and
+producers are those that the library routes by."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ CONFIG_ROWS = [
 
 
 def envelope(producer: str, payload_text: str, message_id: str = "m-1",
-             ingestion_time: int = 1524237281590, size: int = 1234) -> str:
+             ingestion_time: int = 1772600000000, size: int = 77) -> str:
     return ('{"metadata": {"producer_id": "%s", "size": %d, "message_id": "%s", '
             '"ingestion_time": %d}, "payload": %s}' % (producer, size, message_id, ingestion_time, payload_text))
 
@@ -54,13 +54,16 @@ def config_df(spark):
     return spark.createDataFrame(CONFIG_ROWS, CONFIG_SCHEMA)
 
 
-def citybike(id_="98cf498d2fa09046f98abeb6a9e902ff", name="Hubbell St at 16th St", free=16, empty=11,
-             ts="2019-11-26T09:26:54.819000Z", lat=37.766482696439496, lon=-122.39827930927277,
+STATION_ID = "ab" * 16
+REPORTED = "2026-03-04T06:30:15.900000Z"
+REPORTED_S = 1772605815
+
+
+def citybike(id_=STATION_ID, name="Pier Nine", free=4, empty=21, ts=REPORTED, lat=12.5, lon=-45.25,
              renting=1, returning=1, **drop):
-    el = {"empty_slots": empty, "extra": {"renting": renting, "returning": returning, "uid": "1",
-                                          "address": "a", "last_updated": 1},
-          "free_bikes": free, "id": id_, "latitude": lat, "longitude": lon, "name": name,
-          "timestamp": ts}
+    """One element of a city feed; ``without`` names keys to leave out."""
+    el = {"id": id_, "name": name, "free_bikes": free, "empty_slots": empty, "latitude": lat, "longitude": lon,
+          "timestamp": ts, "extra": {"renting": renting, "returning": returning, "uid": "p9"}}
     for k in drop.get("without", []):
         el.pop(k)
     return el

@@ -13,19 +13,16 @@ from tests import helpers
 
 def test_wrap_envelope_format_and_key(spark):
     responses = spark.createDataFrame(
-        [(1, "test_station_status_producer", "u", dt.datetime(2026, 3, 2), 200, "application/json", 1234,
-          "LargeJsonMessage"),
-         (2, "test_station_status_producer", "u", dt.datetime(2026, 3, 2), 503, None, None, "")],
-        "response_id bigint, producer_id string, url string, fetched_at timestamp, status_code int, "
-        "content_type string, content_length bigint, body string")
-    cfg = spark.createDataFrame([("test_station_status_producer", "station_status")], "producer_id string, topic string")
-    out = {r.response_id: r for r in wrap_envelopes(responses, cfg, now_ms=F.lit(1524237281590)).collect()}
-    a = out[1]
-    assert a.topic == "station_status" and len(a.key) == 36
-    assert a.value == ('{"metadata": {"producer_id": "test_station_status_producer", "size": 1234, '
-                       f'"message_id": "{a.key}", "ingestion_time": 1524237281590}}, "payload": LargeJsonMessage}}')
-    assert '"size": -1' in out[2].value and out[2].value.endswith('"payload": }')
-    assert out[1].key != out[2].key
+        [(1, "poller", dt.datetime(2026, 3, 2), 200, 9, '{"x": 1}'), (2, "poller", dt.datetime(2026, 3, 2), 429, None, "")],
+        "response_id bigint, producer_id string, fetched_at timestamp, status_code int, content_length bigint, body string"
+    ).selectExpr("*", "'u' as url", "'text/plain' as content_type")
+    topics = spark.createDataFrame([("poller", "readings")], "producer_id string, topic string")
+    sent = wrap_envelopes(responses, topics, now_ms=F.lit(42)).orderBy("response_id").collect()
+    for row, size, body in zip(sent, (9, -1), ('{"x": 1}', "")):
+        assert row.topic == "readings" and len(row.key) == 36
+        assert row.value == (f'{{"metadata": {{"producer_id": "poller", "size": {size}, "message_id": "{row.key}", '
+                             f'"ingestion_time": 42}}, "payload": {body}}}')
+    assert sent[0].key != sent[1].key
 
 
 def _tables(spark, tmp, records):
@@ -57,8 +54,8 @@ def test_quarantine_size_and_delay(spark, workdir):
                  (sf, 5): "no_stations", ("station_status", 0): "no_stations"}
     mism = sorted((r.topic, r.kafka_offset, r.declared_size, r.actual_size)
                   for r in bus.size_header_mismatch(spark, tables_dir).collect())
-    assert mism == [(sf, 1, 5, len(body.encode())), (sf, 5, 1234, len('{"network": {"stations": 7}}')),
-                    ("station_status", 0, 1234, len('{"data": {}}'))]
+    assert mism == [(sf, 1, 5, len(body.encode())), (sf, 5, 77, len('{"network": {"stations": 7}}')),
+                    ("station_status", 0, 77, len('{"data": {}}'))]
     late = {(r.topic, r.kafka_offset): r.delay_ms for r in bus.late_messages(spark, tables_dir).collect()}
     # the two envelopes stamped in 2018 by the helper are late as well
     assert set(late) == {(sf, 1), (sf, 5), ("station_status", 0)} and late[(sf, 1)] == 120000

@@ -72,6 +72,18 @@ def test_dimension_merge_in_two_batches(spark, sf_mid, workdir):
     assert key(versioned.read_latest(spark, root).select(*want.columns)) == key(want)
 
 
+def test_dimension_batches_may_come_in_any_order(spark, workdir):
+    def rows(*seen):
+        return spark.createDataFrame([("s", t, name, 1.0, 1.0) for name, t in seen],
+                                     "station_id string, last_updated long, name string, latitude double, longitude double")
+
+    root = os.path.join(workdir, "dim")
+    jobs.merge_station_dimension(spark, rows(("A", 100), ("A", 300), ("B", 500)), root, "first")
+    jobs.merge_station_dimension(spark, rows(("C", 200)), root, "late")
+    want = enrichment.information_versions(rows(("A", 100), ("C", 200), ("A", 300), ("B", 500)))
+    assert key(versioned.read_latest(spark, root).select(*want.columns)) == key(want)
+
+
 def test_repair_mart_keeps_one_folder_per_station(spark, workdir):
     mart = os.path.join(workdir, "mart")
     schema = ("bikes_available int, docks_available int, is_renting boolean, is_returning boolean, "

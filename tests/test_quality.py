@@ -19,20 +19,18 @@ def read(spark, path):
     return read_check_csv(spark, path)
 
 
-def test_valid_and_invalid_csv_counts(spark, workdir):
-    valid = os.path.join(workdir, "valid", "part.csv")
-    write_csv(valid, ["station_name,station_id,latitude,longitude",
-                      "'A',1,40.1,-73.9", "'B',2,40.2,-73.8"])
-    invalid = os.path.join(workdir, "invalid", "part.csv")
-    write_csv(invalid, ["station_name,station_id,latitude,longitude",
-                        "'A',1,40.1,-73.9", "'B',2,40.2", "'C',1,,-73.7", "'D',1,,", "'E',3"])
-    v, i = read(spark, os.path.dirname(valid)), read(spark, os.path.dirname(invalid))
-    assert quality.duplicate_station_id_count(v).first()[0] == 0
-    assert quality.null_latitude_longitude_count(v).first()[0] == 0
-    assert quality.duplicate_station_id_count(i).first()[0] == 1
-    assert quality.null_latitude_longitude_count(i).first()[0] == 2
-    dups = {r.station_id: r.row_count for r in quality.duplicate_station_ids(i).collect()}
-    assert dups == {"1": 3}
+def test_counts_on_csv_with_short_rows(spark, workdir):
+    # ids p (three times) and q (twice) repeat; x has neither coordinate, y and z lack one
+    path = os.path.join(workdir, "checked", "rows.csv")
+    write_csv(path, ["station_id,latitude,longitude,note"] + ["p,10.0,20.0,n"] * 3 + ["q,11.0,21.0,n"] * 2
+              + ["x,,,n", "y,12.0,,n", "z,,22.0,n", "short"])
+    rows = read(spark, os.path.dirname(path))
+    assert {r.station_id: r.row_count for r in quality.duplicate_station_ids(rows).collect()} == {"p": 3, "q": 2}
+    assert quality.duplicate_station_id_count(rows).first()[0] == 2
+    assert quality.null_latitude_longitude_count(rows).first()[0] == 2  # x and the short row
+    clean = rows.where("station_id in ('y', 'z')")
+    assert quality.duplicate_station_id_count(clean).first()[0] == 0
+    assert quality.null_latitude_longitude_count(clean).first()[0] == 0
 
 
 def test_health_report_three_rows_even_when_stale(spark):

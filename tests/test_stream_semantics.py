@@ -67,7 +67,7 @@ def test_enrichment_stream_matches_batch_on_timely_input(spark, workdir):
 def test_update_mode_mart_keeps_only_last_batch(spark, workdir):
     sf = ("station_data_sf", "producer_station-san_francisco")
     first = helpers.envelope(sf[1], helpers.city_payload([helpers.citybike(id_="a"), helpers.citybike(id_="b")]))
-    second = helpers.envelope(sf[1], helpers.city_payload([helpers.citybike(id_="a", ts="2019-11-26T10:00:00Z")]))
+    second = helpers.envelope(sf[1], helpers.city_payload([helpers.citybike(id_="a", ts="2026-03-05T10:00:00Z")]))
     src = os.path.join(workdir, "src")
     write_batches(spark, src, [[(sf[0], 0, 0, first)], [(sf[0], 0, 1, second)]])
     layouts = {"station_data_sf": "citybikes"}
@@ -110,3 +110,44 @@ def test_empty_micro_batch_keeps_the_mart(spark, workdir):
                                      mart, os.path.join(workdir, "ck"), available_now=True):
         q.awaitTermination()
     assert sorted(r.station_id for r in mart_io.read_mart_text(spark, mart).collect()) == ["a", "b"]
+
+
+def test_enrichment_runs_continuously_from_an_empty_source(spark, workdir):
+    import time
+
+    src, out = os.path.join(workdir, "src"), os.path.join(workdir, "snapshot")
+    os.makedirs(src)
+    s, i = (bus_stream(spark, src, [t]) for t in ("station_status", "station_information"))
+
+    def messages():
+        path = versioned.latest_path(spark, out)
+        return spark.read.text(path).collect() if path else []
+
+    queries = jobs.start_enrichment(s, i, os.path.join(workdir, "pairs"), jobs.file_snapshot_sink(out),
+                                    os.path.join(workdir, "ck"), processing_time="1 second")
+    try:
+        write_batches(spark, src, [[("station_information", 0, 0, info_msg(T0, ["1"])),
+                                    ("station_status", 0, 0, status_msg(T0 + 5, [("1", 3)]))]])
+        end = time.time() + 90
+        while time.time() < end and not (messages()):
+            assert all(q.isActive for q in queries)
+            time.sleep(1)
+        assert len(messages()) == 1
+    finally:
+        for q in queries:
+            q.stop()
+
+
+def test_batch_and_stream_writes_follow_each_other(spark, workdir):
+    root = os.path.join(workdir, "table")
+
+    def write(x, source=""):
+        versioned.write_version(spark.createDataFrame([(x,)], "x int"), root, source)
+        return versioned.read_latest(spark, root).first().x
+
+    old, new = (os.path.join(workdir, c) for c in ("old", "new"))
+    assert write(1) == 1                                       # a batch build
+    assert write(2, versioned.batch_source(old, 0)) == 2       # then a stream
+    assert write(3, versioned.batch_source(new, 0)) == 3       # with a new checkpoint
+    assert write(9, versioned.batch_source(new, 0)) == 3       # a replay changes nothing
+    assert write(4) == 4

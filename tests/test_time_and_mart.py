@@ -57,29 +57,22 @@ def test_latest_per_station_tie_rule_matches_brute_force(spark):
 
 
 def test_mart_round_trip_and_full_replace(spark, workdir):
-    # three made-up stations sent in one snapshot, names with awkward text
-    rows = [(16, 3, True, True, 1574917752, "s1", "Mercado Way, at 'Sierra' Rd", 37.1, -121.9),
-            (9, 10, True, True, 1574917760, "s2", 'Webster "St"\nat Clay St', 37.2, -122.0),
-            (9, 9, True, True, 1574917780, "s3", None, None, None)]
-    snap = mart_snapshot(spark.createDataFrame(rows, STATION_SCHEMA))
+    # made-up stations; the names hold what CSV has to escape
+    at = 1772605815  # 2026-03-04 06:30:15 UTC
+    rows = [(0, 7, False, True, at, "u", ' "quoted", then\na line ', -3.5, 170.25),
+            (2147483647, 0, True, False, at + 1, "v", None, None, None)]
     path = os.path.join(workdir, "mart")
-    mart_io.write_mart(snap, path)
-    minute = os.path.join("year=2019", "month=11", "day=28", "hour=5", "minute=9")
+    mart_io.write_mart(mart_snapshot(spark.createDataFrame(rows, STATION_SCHEMA)), path)
+    minute = os.path.join("year=2026", "month=3", "day=4", "hour=6", "minute=30")
     first = mart_io.current_mart_path(spark, path).replace("file:", "")
     assert os.path.isdir(os.path.join(first, minute))
-    back = mart_io.read_mart_minute(spark, path, 2019, 11, 28, 5, 9).orderBy("last_updated").collect()
-    assert [r.station_id for r in back] == ["s1", "s2", "s3"]
-    assert back[0].name == "Mercado Way, at 'Sierra' Rd"
-    assert back[1].name == 'Webster "St"\nat Clay St'
-    assert back[2].latitude is None and back[2].name is None
-    assert back[0].bikes_available == 16 and back[0].is_renting is True
-    # a later snapshot moves s1 to another minute: the current mart holds no
-    # stale minute folder, and the earlier snapshot is left untouched
-    later = mart_snapshot(spark.createDataFrame([(1, 1, True, True, 1574921352, "s1", "m", 1.0, 1.0)],
-                                                STATION_SCHEMA))
-    mart_io.write_mart(later, path)
+    u, v = mart_io.read_mart_minute(spark, path, 2026, 3, 4, 6, 30).orderBy("station_id").collect()
+    assert (u.bikes_available, u.is_renting, u.name, u.latitude) == (0, False, ' "quoted", then\na line ', -3.5)
+    assert (v.bikes_available, v.name, v.latitude) == (2147483647, None, None)
+    # a later snapshot replaces the mart whole and leaves the earlier one untouched
+    later = [(1, 1, True, True, at + 3600, "u", "u", 1.0, 1.0)]
+    mart_io.write_mart(mart_snapshot(spark.createDataFrame(later, STATION_SCHEMA)), path)
     current = mart_io.current_mart_path(spark, path).replace("file:", "")
     assert current != first and not os.path.exists(os.path.join(current, minute))
     assert os.path.isdir(os.path.join(first, minute))
-    text = mart_io.read_mart_text(spark, path)
-    assert text.count() == 1
+    assert mart_io.read_mart_text(spark, path).count() == 1
