@@ -206,7 +206,7 @@ def tag(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], text_col: str = "
             split = [t.split() for t in texts]
             size = np.array([len(s) for s in split], dtype=np.int64)
             best, spans = np.zeros(len(texts)), [[] for _ in texts]
-            if size.sum():
+            if len(keep) > 1 and size.sum():
                 e = np.fromiter((scores[w] for s in split for w in s), float, int(size.sum()))
                 at = np.cumsum(size) - size
                 full = np.flatnonzero(size)
