@@ -29,7 +29,7 @@ from spokestream.llm.tables import utf8
 
 FOLDS, HELD_OUT = 3, 1
 THRESHOLD = 0.7
-SAMPLE = 10_000      # labelled documents that a model is fitted to
+SAMPLE = 6_000      # labelled documents that a model is fitted to
 BUCKETS = 2 ** 17    # hashed features
 CONTEXT = 16         # tokens of a training sequence
 CACHED_WORDS = 400_000
@@ -95,7 +95,7 @@ def telling_features(doc: np.ndarray, before: np.ndarray, features: np.ndarray,
     least = max(3.0, 10 / -math.log(min(max(toxic.mean(), 1e-6), 0.5)))
 
     def different(values: np.ndarray) -> np.ndarray:
-        seen = np.concatenate([features[bad, k] * 2 ** 32 + values[bad] for k in range(features.shape[1])])
+        seen = np.concatenate([features[bad, k].astype(np.int64) * 2 ** 32 + values[bad] for k in range(features.shape[1])])
         return np.bincount(np.unique(seen) // 2 ** 32, minlength=BUCKETS)
 
     clean = sum(np.bincount(features[~bad, k], minlength=BUCKETS) for k in range(features.shape[1]))
@@ -106,15 +106,17 @@ def telling_features(doc: np.ndarray, before: np.ndarray, features: np.ndarray,
 def fit(texts: list[bytes], toxic: np.ndarray, rounds: int = 60) -> tuple[np.ndarray, np.ndarray]:
     """Weights of the hashed features (the first is the bias) and of state changes."""
     words: dict[bytes, int] = {}
-    split = [np.array([words.setdefault(w, len(words)) for w in t.split()], dtype=np.int64) for t in texts]
+    split = [np.array([words.setdefault(w, len(words)) for w in t.split()], dtype=np.int32) for t in texts]
     weights, change = np.zeros(BUCKETS), np.zeros((2, 2))
     weights[0] = -25.0
     if not words or not toxic.any():
         return weights, change
-    table = np.array([word_features(w) for w in words])
-    doc = np.repeat(np.arange(len(split)), [len(s) for s in split])
+    table = np.fromiter((f for w in words for f in word_features(w)), np.int32, 3 * len(words)).reshape(-1, 3)
+    doc = np.repeat(np.arange(len(split), dtype=np.int32), [len(s) for s in split])
     token = np.concatenate(split)
-    seeds = telling_features(doc, np.append(0, token[:-1]), table[token], toxic)
+    words.clear()
+    split.clear()
+    seeds = telling_features(doc, np.roll(token, 1), table[token], toxic)
     label = np.isin(table, seeds).any(axis=1)[token] & (toxic[doc] == 1)
     if not label.any():
         return weights, change
