@@ -39,7 +39,7 @@ TOKENS, TREES, FIRST_TREES, DEPTH = 32, 24, 4, 3
 NODE = 128     # members of a node, or of a block, that are compared with each other
 OUTSIDE = 256  # members outside a large node's main group that meet as many others at a time
 SHARED = 16    # members of a large node that are in each of its blocks
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.random.default_rng(20).integers(1, 2 ** 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

@@ -32,7 +32,8 @@ THRESHOLD = 0.7
 SAMPLE = 6_000      # labelled documents that a model is fitted to
 BUCKETS = 2 ** 17    # hashed features
 CONTEXT = 16         # tokens of a training sequence
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
+BATCH = 500            # texts whose words are held at a time
 _TOKEN = re.compile(r"[^\x20\x09-\x0D]+")
 _EDGES = ".,;:!?|\"'()[]{}*#$%&-"
 
@@ -201,7 +202,7 @@ def tag(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], text_col: str = "
                 return score
 
         scores = Scores()
-        for batch in batches:
+        for batch in (whole.slice(low, BATCH) for whole in batches for low in range(0, whole.num_rows, BATCH)):
             if len(scores) > CACHED_WORDS:
                 scores.clear()
             texts = batch.column(1).to_pylist()

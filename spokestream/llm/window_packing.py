@@ -28,7 +28,7 @@ from spokestream.llm.tables import utf8
 TIERS = (512, 1024, 2048, 4096)
 STEP_TOKENS = 2 ** 16  # tokens of a full step group
 END_ID = 2
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 _PIECE = ("start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
           "window int, step_group long")
