@@ -165,7 +165,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np.
     """Fit the field to at most ``sample`` labelled documents outside the held-out fold."""
     known = training_labels(labels, "toxic", FOLDS, HELD_OUT, sample)
     rows = (docs.select("doc_id", utf8(F.col("text")).alias("text"))
-            .join(F.broadcast(known), "doc_id").select("text", "label").repartition(1))
+            .join(F.broadcast(known), "doc_id").repartition(1).sortWithinPartitions("doc_id", "text")
+            .select("text", "label"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, toxic = [], []
