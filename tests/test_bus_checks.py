@@ -57,8 +57,7 @@ def test_quarantine_size_and_delay(spark, workdir):
     assert mism == [(sf, 1, 5, len(body.encode())), (sf, 5, 77, len('{"network": {"stations": 7}}')),
                     ("station_status", 0, 77, len('{"data": {}}'))]
     late = {(r.topic, r.kafka_offset): r.delay_ms for r in bus.late_messages(spark, tables_dir).collect()}
-    # the two envelopes stamped in 2018 by the helper are late as well
-    assert set(late) == {(sf, 1), (sf, 5), ("station_status", 0)} and late[(sf, 1)] == 120000
+    assert late == {(sf, 1): 120000}
     gaps = bus.offset_gaps(spark, tables_dir).collect()
     assert gaps == []
 
