@@ -60,12 +60,13 @@ def _coordinate(v: Column, t: Column) -> Column:
     return F.when(t == "VOID", F.lit(0.0)).otherwise(jv.as_double(v))
 
 
-def explode_station_lists(messages: DataFrame, path: str = "$.payload.network.stations") -> DataFrame:
+def explode_station_lists(messages: DataFrame, stations: Column | None = None) -> DataFrame:
     """One row per station element, plus one marker row (NULL element) for each
     message whose station list is missing, null or not an array, and one for
     each empty list.  Adds ``has_list``, ``element_index`` and ``el``.
+    ``stations`` is the list, by default that of a city message.
     """
-    arr = jv.station_array(F.col("msg"), path)
+    arr = jv.station_array(F.col("msg"), "$.payload.network.stations") if stations is None else stations
     with_list = messages.withColumn("stations", arr)
     placeholder = F.array(F.lit(None).cast("variant"))
     exploded = with_list.select(

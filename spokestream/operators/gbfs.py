@@ -69,50 +69,48 @@ def gbfs_elements(messages: DataFrame) -> DataFrame:
     return exploded.where(jv.is_object_type(jv.json_type(F.col("el"))))
 
 
-def gbfs_status(messages: DataFrame) -> DataFrame:
-    """GBFS status elements to status rows; e-bikes are not added and the time
-    is the message's ``last_updated``."""
-    el = F.col("el")
-    return gbfs_elements(messages).select(
-        *RECORD_KEY, F.col("element_index").cast("int").alias("element_index"),
-        lenient_count(jv.field(el, "$.num_bikes_available")).alias("bikes_available"),
-        lenient_count(jv.field(el, "$.num_docks_available")).alias("docks_available"),
-        _lenient_flag(jv.field(el, "$.is_renting")).alias("is_renting"),
-        _lenient_flag(jv.field(el, "$.is_returning")).alias("is_returning"),
-        F.col("message_updated").alias("last_updated"),
-        F.try_variant_get(el, "$.station_id", "string").alias("station_id"))
-
-
-def gbfs_information(messages: DataFrame) -> DataFrame:
-    """GBFS information elements to information rows (lat/lon renamed)."""
-    el = F.col("el")
-    return gbfs_elements(messages).select(
-        *RECORD_KEY, F.col("element_index").cast("int").alias("element_index"),
-        F.try_variant_get(el, "$.station_id", "string").alias("station_id"),
-        F.try_variant_get(el, "$.name", "string").alias("name"),
-        _lenient_coordinate(jv.field(el, "$.lat")).alias("latitude"),
-        _lenient_coordinate(jv.field(el, "$.lon")).alias("longitude"),
-        F.col("message_updated").alias("last_updated"))
-
-
-def _city_valid(messages: DataFrame) -> DataFrame:
-    with_layout = messages.withColumn("layout", F.lit("citybikes"))
-    return city.valid_rows(city.checked_city_elements(with_layout))
+def _routed(messages: DataFrame, gbfs_producer: str, gbfs_fields: dict[str, Column]) -> DataFrame:
+    """Station rows of a GBFS producer and the enrichment city feed, from one pass.
+
+    Each message's producer picks its station list and how an element is read:
+    ``gbfs_fields`` for GBFS objects, the city validation for the others."""
+    own = F.col("producer_id") == gbfs_producer
+    updated = F.try_variant_get("msg", "$.payload.last_updated", "double")
+    chosen = messages.where(F.col("producer_id").isin(gbfs_producer, CITY_ENRICH_PRODUCER)).select(
+        "*", own.alias("is_gbfs"), jv.truncate_to_long(updated).alias("message_updated"),
+        F.lit("citybikes").alias("layout"))
+    stations = (F.when(F.col("is_gbfs"), jv.station_array(F.col("msg"), "$.payload.data.stations"))
+                .otherwise(jv.station_array(F.col("msg"), "$.payload.network.stations")))
+    elements = city.check_elements(city.explode_station_lists(chosen, stations))
+    usable = F.when(F.col("is_gbfs"), jv.is_object_type(jv.json_type(F.col("el")))).otherwise(F.col("reason").isNull())
+    return elements.where(usable).select(
+        *RECORD_KEY, "element_index",
+        *[F.when(F.col("is_gbfs"), value).otherwise(F.col(name)).alias(name) for name, value in gbfs_fields.items()])
 
 
 def route_status(messages: DataFrame) -> DataFrame:
     """Status rows from GBFS status and the enrichment city feed, picked by
-    ``metadata.producer_id``; other producers give no rows."""
-    gbfs = gbfs_status(messages.where(F.col("producer_id") == GBFS_STATUS_PRODUCER))
-    cityrows = _city_valid(messages.where(F.col("producer_id") == CITY_ENRICH_PRODUCER))
-    return gbfs.select(*STATUS_COLUMNS).unionByName(cityrows.select(*STATUS_COLUMNS))
+    ``metadata.producer_id``; other producers give no rows.  For GBFS, e-bikes are
+    not added and the time is the message's ``last_updated``."""
+    el = F.col("el")
+    return _routed(messages, GBFS_STATUS_PRODUCER, {
+        "bikes_available": lenient_count(jv.field(el, "$.num_bikes_available")),
+        "docks_available": lenient_count(jv.field(el, "$.num_docks_available")),
+        "is_renting": _lenient_flag(jv.field(el, "$.is_renting")),
+        "is_returning": _lenient_flag(jv.field(el, "$.is_returning")),
+        "last_updated": F.col("message_updated"),
+        "station_id": F.try_variant_get(el, "$.station_id", "string")}).select(*STATUS_COLUMNS)
 
 
 def route_information(messages: DataFrame) -> DataFrame:
     """Information rows from GBFS information and the enrichment city feed."""
-    gbfs = gbfs_information(messages.where(F.col("producer_id") == GBFS_INFORMATION_PRODUCER))
-    cityrows = _city_valid(messages.where(F.col("producer_id") == CITY_ENRICH_PRODUCER))
-    return gbfs.select(*INFO_COLUMNS).unionByName(cityrows.select(*INFO_COLUMNS))
+    el = F.col("el")
+    return _routed(messages, GBFS_INFORMATION_PRODUCER, {
+        "station_id": F.try_variant_get(el, "$.station_id", "string"),
+        "name": F.try_variant_get(el, "$.name", "string"),
+        "latitude": _lenient_coordinate(jv.field(el, "$.lat")),
+        "longitude": _lenient_coordinate(jv.field(el, "$.lon")),
+        "last_updated": F.col("message_updated")}).select(*INFO_COLUMNS)
 
 
 def gbfs_status_declared(messages: DataFrame) -> DataFrame:

@@ -33,6 +33,13 @@ def test_one_parse_per_message(spark, sf_small):
     assert plan.count("parseJson") == 1
 
 
+@pytest.mark.parametrize("query", [enrichment.station_status_rows, enrichment.station_information_rows])
+def test_routing_scans_and_parses_once(spark, sf_small, query):
+    plan = optimized_plan(query(spark, sf_small))
+    assert plan.count("parseJson") == 1
+    assert plan.count("Relation [") == 1
+
+
 def test_topic_filter_and_pruning_reach_scan(spark, sf_small):
     plan = executed_plan(stations.station_mart_build(spark, sf_small))
     assert "PushedFilters: [In(topic" in plan or "PushedFilters: [IsNotNull(topic), In(topic" in plan
