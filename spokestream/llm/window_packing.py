@@ -17,6 +17,7 @@ from array import array
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -28,7 +29,10 @@ from spokestream.llm.tables import utf8
 TIERS = (512, 1024, 2048, 4096)
 STEP_TOKENS = 2 ** 16  # tokens of a full step group
 END_ID = 2
-CACHED_WORDS = 200_000
+CACHED_WORDS = 600_000  # some 100 MB
+TOGETHER = 64           # words that the tokenizer gets in one string
+MARK = b"\x01"           # stands between them
+PUNCTUATION = b'.,;:!?*#$%&()[]{}<>=+-_/|"^~@'
 
 _PIECE = ("start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
           "window int, step_group long")
@@ -45,6 +49,26 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        mark = self._ids([MARK.decode()])[0]
+        self.mark = mark[0] if len(mark) == 1 else None
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Add words, many in a string with a mark after each, whose id then ends the word's ids."""
+        alone = [w for w in words if self.mark is None or MARK in w]
+        if alone:
+            found = self._ids([w.decode("utf-8", "replace") for w in alone])
+            self.update(zip(alone, (array("I", x).tobytes() for x in found)))
+            words = [w for w in words if w not in self]
+        between = b" " + MARK + b" "
+        joined = [between.join(words[k:k + TOGETHER] + [b""]).decode("utf-8", "replace")
+                  for k in range(0, len(words), TOGETHER)]
+        ids = np.array([i for x in self._ids(joined) for i in x], np.uint32)
+        ends = np.flatnonzero(ids == self.mark)
+        data, starts = ids.tobytes(), np.append(0, ends[:-1] + 1) * 4
+        self.update(zip(words, (data[a:b] for a, b in zip(starts.tolist(), (ends * 4).tolist()))))
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         # the tokenizer lower-cases, but for its control strings
@@ -52,12 +76,12 @@ class WordIds(dict):
         if len(self) > CACHED_WORDS:
             self.clear()
         new = set().union(*split).difference(self)
-        # a single stop behind a letter or digit is a token of its own
-        stopped = [w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalnum()]
-        new = list(new.difference(stopped).union((w[:-1] for w in stopped), (b".", b",")).difference(self))
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.update(zip(new, (array("I", x.ids).tobytes() for x in found)))
-        self.update((w, self[w[:-1]] + self[w[-1:]]) for w in stopped)
+        # punctuation behind a letter or digit is a token sequence of its own
+        ended = {w: len(core) for w in new if (core := w.rstrip(PUNCTUATION)) != w
+                 and core[-1:].isalnum() and b"<|" not in w}
+        parts = {part for w, n in ended.items() for part in (w[:n], w[n:])}
+        self._learn(list(new.difference(ended).union(parts).difference(self)))
+        self.update((w, self[w[:n]] + self[w[n:]]) for w, n in ended.items())
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
 
