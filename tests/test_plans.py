@@ -4,6 +4,8 @@ Cartesian products, filters and column pruning at the scan."""
 import pytest
 
 from spokestream.plans import analytics, bus, enrichment, stations
+from spokestream.sources import tables
+from spokestream.streaming import jobs
 
 
 def executed_plan(df) -> str:
@@ -49,3 +51,9 @@ def test_topic_filter_and_pruning_reach_scan(spark, sf_small):
 def test_range_join_is_equi_join(spark, sf_small):
     plan = executed_plan(enrichment.station_enrichment(spark, sf_small))
     assert "SortMergeJoin" in plan or "BroadcastHashJoin" in plan or "ShuffledHashJoin" in plan
+
+
+def test_archive_of_unique_records_shuffles_nothing(spark, sf_small):
+    records = tables.bus_records(spark, sf_small)
+    assert "Exchange" in executed_plan(jobs.archive_frame(records))
+    assert "Exchange" not in executed_plan(jobs.archive_frame(records, unique=True))
