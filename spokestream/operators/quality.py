@@ -3,9 +3,11 @@ missing both coordinates."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokestream.sources.mart import PARTITION_COLUMNS
+
 FRESHNESS_LIMIT_MINUTES = 5.0
 
 METRIC_FRESHNESS = "has_station_mart_updated"
@@ -72,3 +74,44 @@ def health_report(mart: DataFrame, now: Column, source: str = "station_mart") ->
     )).alias("m"))
     return rows.select("m.metric", "m.value", "m.is_stale",
                        F.lit(source).alias("source"), now.alias("measured_at"))
+
+
+def minute_history(mart: DataFrame) -> DataFrame:
+    """Each station's minute folders with their rows and write times, whether a
+    later folder replaces them and when that one was first written."""
+    folders = mart.where(F.col("station_id").isNotNull()).groupBy("station_id", *PARTITION_COLUMNS).agg(
+        F.count(F.lit(1)).alias("row_count"), F.min("file_modified").alias("first_written"),
+        F.max("file_modified").alias("last_written"))
+    later = F.lead(F.struct("first_written")).over(Window.partitionBy("station_id").orderBy(*PARTITION_COLUMNS))
+    return (folders.withColumn("later", later).withColumn("is_stale", F.col("later").isNotNull())
+            .withColumn("replaced_at", F.col("later.first_written")).drop("later"))
+
+
+def compare_marts(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """State of every station of a stored text mart against a rebuilt one:
+    missing, unknown, behind, ahead, equal or differs.  Both hold a station once;
+    stored text that does not convert agrees with nothing."""
+    values = ["last_updated", "bikes_available", "docks_available", "is_renting", "is_returning"]
+    pairs = stored.select("station_id", F.struct(*values).alias("s")).join(
+        rebuilt.where(F.col("station_id").isNotNull()).select("station_id", F.struct(*values).alias("r")),
+        "station_id", "full")
+    agree = F.lit(True)
+    for c in values[1:3]:
+        agree &= F.trim(F.col(f"s.{c}")).try_cast("int").eqNullSafe(F.col(f"r.{c}")) & F.col(f"r.{c}").isNotNull()
+    for c in values[3:]:
+        agree &= F.coalesce(F.lower(F.trim(F.col(f"s.{c}"))) == F.col(f"r.{c}").cast("string"), F.lit(False))
+    old, new = F.col("s.last_updated"), F.col("r.last_updated")
+    state = (F.when(F.col("s").isNull(), "missing").when(F.col("r").isNull(), "unknown")
+             .when(old < new, "behind").when(old > new, "ahead").when(agree, "equal").otherwise("differs"))
+    return pairs.select("station_id", state.alias("state"), old.alias("stored_updated"), new.alias("rebuilt_updated"))
+
+
+def publish_failures(attempts: DataFrame) -> DataFrame:
+    """Per trigger its messages (one a station), those never delivered and those
+    delivered although an attempt failed.  Repeated attempts change nothing."""
+    done = F.col("record_offset").isNotNull()
+    messages = attempts.groupBy("trigger_id", "station_id").agg(
+        F.bool_or(done).alias("delivered"), F.bool_and(done).alias("at_once"))
+    return messages.groupBy("trigger_id").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(~F.col("delivered")).alias("failed_messages"),
+        F.count_if(F.col("delivered") & ~F.col("at_once")).alias("recovered_messages"))

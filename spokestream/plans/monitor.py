@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokestream.operators import quality
+from spokestream.plans import stations
 from spokestream.sources import mart as mart_io
 from spokestream.sources import tables
 
@@ -104,6 +105,21 @@ def mart_repair_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repair_latest_rows(tables.station_mart(spark, tables_dir))
 
 
+def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored mart against one rebuilt from the bus, station by station, to decide on a repair."""
+    return quality.compare_marts(mart_repair_latest(spark, tables_dir), stations.station_mart_build(spark, tables_dir))
+
+
+def station_mart_minute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The minute folders each station occupied across rewrites, and which of them are stale."""
+    return quality.minute_history(tables.station_mart(spark, tables_dir))
+
+
+def enrichment_publish_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trigger, how many messages of the enriched snapshot never reached the bus."""
+    return quality.publish_failures(tables.publish_attempts(spark, tables_dir))
+
+
 # Expected results as DuckDB SQL over the same tables, used as tests of the
 # queries above.
 DUPLICATE_STATION_IDS_SQL = """
@@ -140,6 +156,43 @@ FROM (
 WHERE rn = 1
 """
 
+MART_RECONCILIATION_SQL = f"""
+WITH stored AS ({MART_REPAIR_LATEST_SQL}), rebuilt AS ({stations.STATION_MART_BUILD_SQL}),
+n AS (SELECT station_id, last_updated, lower(trim(is_renting)) AS renting, lower(trim(is_returning)) AS returning_,
+             CASE WHEN regexp_full_match(trim(bikes_available), '[+-]?[0-9]+')
+                  THEN TRY_CAST(trim(bikes_available) AS INTEGER) END AS bikes,
+             CASE WHEN regexp_full_match(trim(docks_available), '[+-]?[0-9]+')
+                  THEN TRY_CAST(trim(docks_available) AS INTEGER) END AS docks
+      FROM stored)
+SELECT coalesce(n.station_id, r.station_id) AS station_id,
+       CASE WHEN n.station_id IS NULL THEN 'missing' WHEN r.station_id IS NULL THEN 'unknown'
+            WHEN n.last_updated < r.last_updated THEN 'behind' WHEN n.last_updated > r.last_updated THEN 'ahead'
+            WHEN bikes = r.bikes_available AND docks = r.docks_available
+                 AND renting = CAST(r.is_renting AS VARCHAR) AND returning_ = CAST(r.is_returning AS VARCHAR) THEN 'equal'
+            ELSE 'differs' END AS state,
+       n.last_updated AS stored_updated, r.last_updated AS rebuilt_updated
+FROM n FULL JOIN (SELECT * FROM rebuilt WHERE station_id IS NOT NULL) r ON n.station_id = r.station_id
+"""
+
+STATION_MART_MINUTE_HISTORY_SQL = """
+WITH folders AS (
+  SELECT station_id, year, month, day, hour, minute, count(*) AS row_count,
+         min(file_modified) AS first_written, max(file_modified) AS last_written
+  FROM station_mart WHERE station_id IS NOT NULL GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY year DESC, month DESC, day DESC, hour DESC, minute DESC) > 1,
+       lead(first_written) OVER (PARTITION BY station_id ORDER BY year, month, day, hour, minute)
+FROM folders
+"""
+
+ENRICHMENT_PUBLISH_FAILURES_SQL = """
+WITH once AS (SELECT DISTINCT * FROM publish_attempts),
+m AS (SELECT trigger_id, station_id, count(record_offset) AS delivered, count(*) AS attempts
+      FROM once GROUP BY trigger_id, station_id)
+SELECT trigger_id, count(*), count(*) FILTER (WHERE delivered = 0),
+       count(*) FILTER (WHERE delivered > 0 AND delivered < attempts)
+FROM m GROUP BY trigger_id
+"""
+
 # The newest minute partition, the default of the minute reads.
 _LATEST_MINUTE = """
 WITH p AS (SELECT year, month, day, hour, minute FROM station_mart

@@ -41,3 +41,7 @@ def feed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "station_mart")
+
+
+def publish_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "publish_attempts")
