@@ -3,8 +3,10 @@
 Iterative proportional fitting: tokens are summed to one cell for each
 combination of the three, and each round scales the cells' weights so that the
 shares of sources, then languages, then topics are met.  Documents are then drawn
-with a probability in proportion to their cell's weight; the heaviest cell is
-kept whole.  The draw is a hash of id and text, so it repeats.
+with a probability in proportion to their cell's weight, at most 1.  The factor is set
+so that a given part of the corpus' tokens is kept: rare values weigh most, and their
+cells are kept whole without thinning out the others.  The draw is a hash of id and
+text, so it repeats.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SIDES = ("source", "lang", "topic")
 # Targets are the present shares to this power: 1 keeps them, 0 makes all equal.
 FLATTEN = 0.9
+# Part of all tokens to keep.  More leaves less room to shift the shares: cells kept whole can't grow.
+KEEP = 0.7
 TOLERANCE = 0.001
 MAX_ROUNDS = 30
 
@@ -67,8 +71,24 @@ def rake(cells: DataFrame, flatten: float = FLATTEN, targets: dict[str, dict[str
     return fitted.select(*SIDES, "tokens", (F.col("weight") / F.max("weight").over(total)).alias("weight"))
 
 
-def mix_probabilities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
-    """For each row its cell and draw, with the row itself in ``row``.
+def keep_tokens(cells: DataFrame, keep: float = KEEP) -> DataFrame:
+    """Adds ``probability``, min(1, c * ``weight``), to cells of ``tokens`` and ``weight``.
+
+    c is such that ``keep`` of all tokens are expected to stay, or all that have a weight
+    if those are fewer.  With the k heaviest cells whole, the others need
+    c = (wanted tokens - tokens of the k) / (tokens * weight of the others); no k asks for more
+    than the right one, so c is the highest of these."""
+    total, lightest = Window.partitionBy(F.lit(1)), Window.partitionBy(F.lit(1)).orderBy("weight").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    others = F.sum(F.col("tokens") * F.col("weight")).over(lightest)
+    missing = F.sum("tokens").over(lightest) - (1 - keep) * F.sum("tokens").over(total)
+    return (cells.withColumn("c", F.when(others > 0, missing / others))
+            .withColumn("probability", F.least(F.lit(1.0), F.col("weight") * F.max("c").over(total))).drop("c"))
+
+
+def mix_probabilities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: float = KEEP,
+                      **how) -> DataFrame:
+    """For each row its cell and draw, with the row itself in ``row``; ``how`` goes to ``rake``.
 
     Adds ``source``, ``lang``, ``topic``, ``tokens``, ``probability`` and ``drawn``.  A text
     without words counts one token, so that it can be drawn."""
@@ -78,8 +98,7 @@ def mix_probabilities(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         F.greatest(F.regexp_count(text, F.lit(WORD)), F.lit(1)).cast("long").alias("tokens"),
         (F.pmod(F.xxhash64(F.col(id_col), text), F.lit(2 ** 40)) / 2.0 ** 40).alias("chance"))
     cells = rows.groupBy(*SIDES).agg(F.sum("tokens").alias("tokens"))
-    weights = rake(cells, **how).select(*[F.col(s).alias(f"cell_{s}") for s in SIDES],
-                                        F.col("weight").alias("probability"))
+    weights = keep_tokens(rake(cells, **how), keep).select(*[F.col(s).alias(f"cell_{s}") for s in SIDES], "probability")
     same = [F.col(s).eqNullSafe(F.col(f"cell_{s}")) for s in SIDES]
     return (rows.join(stored(weights, "mix-weights"), same, "left")
             .select("row", *SIDES, "tokens", "probability", (F.col("chance") < F.col("probability")).alias("drawn")))
