@@ -21,15 +21,17 @@ ASSIGN_LENGTH = 8
 ACCESS = "AKIA[A-Z0-9]{12,}"
 HEX = "[0-9a-f]{32,}"
 
-# Whole strings of 20 or more characters that hold a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}"
+# Whole strings of 20 or more characters that hold a digit, or a capital behind a small letter.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*([0-9]|[a-z][A-Z]))[A-Za-z0-9+/_-]{20,}"
 WINDOW = 20
 # Character class: pattern of the whole string, least bits a character.
-CLASSES = {"digits": ("[0-9_/+-]+", 99.0), "hex": ("[0-9a-fA-F-]+", 3.0), "base64": (".*", 3.75)}
+CLASSES = {"digits": ("[0-9_/+-]+", 99.0), "hex": ("[0-9a-fA-F-]+", 3.0), "letters": ("[A-Za-z_/+-]+", 3.7),
+           "base64": (".*", 3.75)}
 ALLOWED = (
     "(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}",  # UUID
     r"[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}.*",            # dated names
     "(?i).*example.*",                                # documentation
+    "([+/_-]*+[A-Z]*+[a-z]{2,}+)++[A-Z+/_-]*+",       # words run together, as in names of classes
 )
 
 
