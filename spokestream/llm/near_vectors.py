@@ -1,11 +1,11 @@
-"""Near-duplicate vectors by sorted projection passes.
-
-Each pass orders the vectors of a label by concatenated random hashes (the side of random
-planes that a vector lies on) and compares windows of neighbours: those that agree on the
-leading bits.  How many bits lead follows the number of vectors, and how many passes are
-made follows the chance that a linked pair agrees on them, so that a pair is missed
-with a probability of at most ``MISS`` at any size.  A window with more than ``TILE``
-vectors, as a dense group gives, is compared tile by tile, all of it.
+"""Near-duplicate vectors by locality-sensitive hashing.
+
+Each pass gives the vectors of a label a code of random bits (the side of random planes
+that a vector lies on) and compares those with equal codes, a window; nothing is sorted.
+How many bits a code has follows the number of vectors, and how many passes are made
+follows the chance that a linked pair agrees on them, so that a pair is missed with a
+probability of at most ``MISS`` at any size.  A window with more than ``TILE`` vectors,
+as a dense group gives, is compared tile by tile, all of it.
 
 A pair is counted in the first pass that brings it together.  Identical vectors are
 compared as one.  Null and zero vectors, those with null or non-finite components, those
