@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokestream.llm import (exact_copies, language_model, near_copies, near_vectors, quality_rules, secret_spans,
-                             source_mix, toxic_spans, window_packing)
+from spokestream.llm import (benchmark_leaks, exact_copies, language_model, near_copies, near_vectors, quality_rules,
+                             secret_spans, source_mix, toxic_spans, window_packing)
 from spokestream.sources.tables import read_table
 
 
@@ -62,3 +62,8 @@ def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score and decision of every document."""
     return quality_rules.quality_scores(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document stands in the benchmark, and in how many of its items."""
+    return benchmark_leaks.document_overlap(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
