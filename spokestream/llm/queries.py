@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokestream.llm import (benchmark_leaks, exact_copies, language_model, near_copies, near_vectors, quality_rules,
-                             secret_spans, source_mix, toxic_spans, window_packing)
+                             secret_spans, source_mix, token_alignment, toxic_spans, window_packing)
 from spokestream.sources.tables import read_table
 
 
@@ -67,3 +67,9 @@ def quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document stands in the benchmark, and in how many of its items."""
     return benchmark_leaks.document_overlap(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def token_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How every document's tokens of two tokenizers stand together."""
+    return token_alignment.aligned_documents(read_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                             tokenizer_file("piece_bpe_32k.model"))
