@@ -24,6 +24,7 @@ HEX = "[0-9a-f]{32,}"
 # Whole strings of 20 or more characters that hold a digit, or a capital behind a small letter.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*([0-9]|[a-z][A-Z]))[A-Za-z0-9+/_-]{20,}"
 WINDOW = 20
+PIECE = 4096
 # Character class: pattern of the whole string, least bits a character.
 CLASSES = {"digits": ("[0-9_/+-]+", 99.0), "hex": ("[0-9a-fA-F-]+", 3.0), "letters": ("[A-Za-z_/+-]+", 3.7),
            "base64": (".*", 3.75)}
@@ -35,22 +36,53 @@ ALLOWED = (
 )
 
 
+BLOCK = 256  # spans that are handled together, so that a text's thousands of spans don't take quadratic time
+
+
+def _bound(value: Column, body) -> Column:
+    """``body`` of a value that is computed once, also if it is used for every element of an array."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _blocks(spans: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` elements."""
+    def cut(whole: Column) -> Column:
+        last = F.floor((F.size(whole) - 1) / BLOCK).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
+                           lambda n: F.slice(whole, n * BLOCK + 1, BLOCK))
+
+    return _bound(spans, cut)
+
+
+def _placed(parts: Column, at: Column) -> Column:
+    """Spans of matches that follow each other from ``at`` on, each behind its ``gap``."""
+    def add(state: Column, part: Column) -> Column:
+        start = state["at"] + part["gap"]
+        end = start + part["size"]
+        span = F.struct(start.alias("start"), end.alias("end"), part["match"].alias("match"))
+        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+
+    none = F.array().cast("array<struct<start:bigint,end:bigint,match:string>>")
+    return F.aggregate(parts, F.struct(at.alias("at"), none.alias("spans")), add, lambda s: s["spans"])
+
+
 def _spans(text: Column, pattern: str, keep=None) -> Column:
     """Spans of a pattern's matches (``start``, ``end``, ``match``), leftmost first and
     not overlapping; ``keep`` drops failing matches afterwards."""
+    def size(part: Column) -> Column:
+        return F.char_length(part).cast("long")
+
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    kind = "array<struct<start:bigint,end:bigint,match:string>>"
+    parts = F.zip_with(F.split(text, pattern, -1), matches, lambda gap, match: F.struct(
+        size(gap).alias("gap"), size(match).alias("size"), match.alias("match")))
+    parts = F.filter(parts, lambda p: p["match"].isNotNull())
 
-    def add(state: Column, match: Column) -> Column:
-        start = state["at"] + F.char_length(F.get(gaps, F.size(state["spans"]))).cast("long")
-        end = start + F.char_length(match)
-        span = F.struct(start.alias("start"), end.alias("end"), match.alias("match"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def whole(block: Column) -> Column:
+        return F.struct(F.aggregate(block, F.lit(0).cast("long"), lambda n, p: n + p["gap"] + p["size"]).alias("size"),
+                        F.lit(0).cast("long").alias("gap"), F.lit("").alias("match"))
 
-    first = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(kind).alias("spans"))
-    found = F.when(F.size(matches) > 0, F.aggregate(matches, first, add, lambda s: s["spans"])).otherwise(
-        F.array().cast(kind))
+    found = F.flatten(_bound(_blocks(parts), lambda blocks: F.zip_with(
+        blocks, _placed(F.transform(blocks, whole), F.lit(0).cast("long")), lambda b, at: _placed(b, at["start"]))))
     return F.filter(found, keep) if keep else found
 
 
@@ -59,27 +91,30 @@ def peak_entropy(string: Column, window: int = WINDOW) -> Column:
     is at least as long as the window; 0 for a shorter one."""
     letters = F.filter(F.split(string, ""), lambda c: c != "")
     kinds = F.array_distinct(letters)
-    codes = F.transform(letters, lambda c: (F.array_position(kinds, c) - 1).cast("int"))
+    codes = _bound(kinds, lambda known: F.transform(letters, lambda c: (F.array_position(known, c) - 1).cast("int")))
 
     def weight(n: Column) -> Column:  # n log2 n, 0 for none
         return F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(0.0)
 
-    def slide(s: Column, new: Column) -> Column:
-        old = F.when(s["i"] >= window, F.get(s["codes"], s["i"] - window))
-        coming, going = F.get(s["counts"], new), F.get(s["counts"], old)
-        change = (F.when(old.isNull(), weight(coming + 1) - weight(coming)).when(old == new, 0.0)
-                  .otherwise(weight(coming + 1) - weight(coming) + weight(going - 1) - weight(going)))
-        counts = F.transform(s["counts"], lambda n, k: n + (k == new).cast("int")
-                             - F.coalesce((k == old).cast("int"), F.lit(0)))
-        total = s["sum"] + change
-        bits = F.log2(F.lit(float(window))) - total / window
-        return F.struct(s["codes"].alias("codes"), counts.alias("counts"), (s["i"] + 1).alias("i"),
-                        total.alias("sum"),
-                        F.when(s["i"] >= window - 1, F.greatest(s["best"], bits)).otherwise(s["best"]).alias("best"))
+    def peak(codes: Column) -> Column:
+        def slide(s: Column, new: Column) -> Column:
+            old = F.when(s["i"] >= window, F.get(codes, s["i"] - window))
+            coming, going = F.get(s["counts"], new), F.get(s["counts"], old)
+            change = (F.when(old.isNull(), weight(coming + 1) - weight(coming)).when(old == new, 0.0)
+                      .otherwise(weight(coming + 1) - weight(coming) + weight(going - 1) - weight(going)))
+            counts = F.transform(s["counts"], lambda n, k: n + (k == new).cast("int")
+                                 - F.coalesce((k == old).cast("int"), F.lit(0)))
+            total = s["sum"] + change
+            bits = F.log2(F.lit(float(window))) - total / window
+            best = F.when(s["i"] >= window - 1, F.greatest(s["best"], bits)).otherwise(s["best"])
+            return F.struct(counts.alias("counts"), (s["i"] + 1).alias("i"), total.alias("sum"), best.alias("best"))
+
+        # the state is copied at each step, so it holds the counts only
+        first = F.struct(F.array_repeat(F.lit(0), F.array_max(codes) + 1).alias("counts"), F.lit(0).alias("i"),
+                         F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
+        return F.aggregate(codes, first, slide, lambda s: s["best"])
 
-    first = F.struct(codes.alias("codes"), F.array_repeat(F.lit(0), F.size(kinds)).alias("counts"),
-                     F.lit(0).alias("i"), F.lit(0.0).alias("sum"), F.lit(0.0).alias("best"))
-    return F.aggregate(codes, first, slide, lambda s: s["best"])
+    return F.coalesce(_bound(codes, peak), F.lit(0.0))
 
 
 def _is_random(string: Column) -> Column:
@@ -89,7 +124,11 @@ def _is_random(string: Column) -> Column:
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | string.rlike(f"^({pattern})$")
-    return F.when(allowed | (least >= 99.0), False).otherwise(peak_entropy(string) >= least)
+    # pieces that share all but one character of a window; the first that is random decides
+    pieces = F.transform(F.sequence(F.lit(0), F.greatest(F.char_length(string) - WINDOW, F.lit(0)), F.lit(PIECE)),
+                         lambda n: F.substring(string, n + 1, F.lit(PIECE + WINDOW - 1)))
+    return F.when(allowed, False).otherwise(_bound(least, lambda bits: F.when(bits < 99.0, F.exists(
+        pieces, lambda piece: peak_entropy(piece) >= bits)).otherwise(False)))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -111,8 +150,15 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     known = found.select("id", "candidates", F.concat(
         ranked(F.col("assign"), 0, "assign"), ranked(F.col("access"), 1, "access"),
         ranked(F.col("hex"), 2, "hex")).alias("known"))
-    more = F.filter("candidates", lambda m: ~F.exists(
-        "known", lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])) & _is_random(m["match"]))
+
+    def meets(a: Column, b: Column) -> Column:
+        return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+    ranges = F.transform(_blocks(F.col("known")), lambda b: F.struct(
+        F.array_min(F.transform(b, lambda k: k["start"])).alias("start"),
+        F.array_max(F.transform(b, lambda k: k["end"])).alias("end"), b.alias("spans")))
+    more = _bound(ranges, lambda blocks: F.filter("candidates", lambda m: ~F.exists(blocks, lambda b: F.coalesce(
+        meets(b, m), F.lit(False)) & F.exists(b["spans"], lambda k: meets(k, m))) & _is_random(m["match"])))
     return known.select("id", F.array_sort(F.concat("known", ranked(more, 3, "entropy"))).alias("spans"))
 
 

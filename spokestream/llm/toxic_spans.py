@@ -69,8 +69,8 @@ def chain(a, b, c, d, block: int = 128) -> np.ndarray:
     return out.T.reshape(-1)[:n]
 
 
-def marginals(emission: np.ndarray, first: np.ndarray, change: np.ndarray) -> np.ndarray:
-    """Probability of the toxic state at each token.
+def sides(emission: np.ndarray, first: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Odds of the toxic state at each token from the tokens up to it, and from those after it.
 
     ``emission``: log-odds of each token alone; ``first``: whether it starts a text;
     ``change[i, j]``: weight of state j after state i."""
@@ -82,10 +82,25 @@ def marginals(emission: np.ndarray, first: np.ndarray, change: np.ndarray) -> np
     backward = chain(*(x[::-1] for x in (
         np.where(last, 0, m[1, 1] * after), np.where(last, 1, m[1, 0]),
         np.where(last, 0, m[0, 1] * after), np.where(last, 1, m[0, 0]))))[::-1]
+    return forward, backward
+
+
+def marginals(emission: np.ndarray, first: np.ndarray, change: np.ndarray) -> np.ndarray:
+    """Probability of the toxic state at each token."""
+    forward, backward = sides(emission, first, change)
     odds = forward * backward
     return odds / (1 + odds)
 
 
+def pair_marginals(emission: np.ndarray, forward: np.ndarray, backward: np.ndarray, change: np.ndarray) -> np.ndarray:
+    """Probabilities of the states of each token and the next one, as ``[state, next state, token]``.
+    They mean nothing where the next token starts another text."""
+    before = np.stack([np.ones(len(forward) - 1), forward[:-1]])
+    after = np.stack([np.ones(len(forward) - 1), np.exp(np.clip(emission[1:], -25, 25)) * backward[1:]])
+    joint = np.exp(change)[:, :, None] * before[:, None] * after[None]
+    return joint / joint.sum(axis=(0, 1))
+
+
 def telling_features(doc: np.ndarray, before: np.ndarray, features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Features whose tokens count as toxic, from all tokens of the sample.
 
@@ -143,15 +158,10 @@ def fit(texts: list[bytes], toxic: np.ndarray, rounds: int = 60) -> tuple[np.nda
                    [(y[:-1] * (1 - y[1:]))[rest].sum(), (y[:-1] * y[1:])[rest].sum()]])
     for _ in range(rounds):
         e = bias + w[x].sum(axis=1)
-        p = marginals(e, first, change)
-        gap = y - p
+        forward, backward = sides(e, first, change)
+        gap = y - forward * backward / (1 + forward * backward)
         grad = np.bincount(x.ravel(), np.repeat(gap, x.shape[1]), len(used)) - 0.02 * w
-        # pairs of states: their expected counts under the model, from neighbours' marginals
-        both = np.exp(change)
-        joint = [[(1 - p[:-1]) * (1 - p[1:]) * both[0, 0], (1 - p[:-1]) * p[1:] * both[0, 1]],
-                 [p[:-1] * (1 - p[1:]) * both[1, 0], p[:-1] * p[1:] * both[1, 1]]]
-        total = sum(map(sum, joint))
-        grad2 = y2 - np.array([[(j / total)[rest].sum() for j in row] for row in joint]) - 0.1 * change
+        grad2 = y2 - pair_marginals(e, forward, backward, change)[:, :, rest].sum(axis=2) - 0.1 * change
         for k, g in enumerate((grad, gap.sum(), grad2)):
             moved[k] = moved[k] + g * g
         w += 0.5 * grad / np.sqrt(moved[0])
