@@ -79,6 +79,21 @@ def write(spark: SparkSession, writer: DataFrameWriter, root: str, source="", fm
     return done
 
 
+def publish_staged(spark: SparkSession, staged: str, root: str) -> str:
+    """Make a folder that is written whole the next version."""
+    files, path, jvm = _fs(spark, staged)
+    done = f"{root.rstrip('/')}/v={(latest_before(spark, root) or 0) + 1}--{uuid.uuid4().hex[:12]}"
+    if not files.rename(path, jvm.org.apache.hadoop.fs.Path(done)):
+        raise OSError(f"{staged} could not be published as {done}")
+    return done
+
+
+def drop_staged(spark: SparkSession, staged: str) -> None:
+    """Remove a folder that the caller has just written and won't publish."""
+    files, path, _ = _fs(spark, staged)
+    files.delete(path, True)
+
+
 def write_version(df: DataFrame, root: str, source="") -> str:
     return write(df.sparkSession, df.write, root, source)
 
