@@ -128,3 +128,26 @@ def gbfs_status_declared(messages: DataFrame) -> DataFrame:
         F.col("message_updated").alias("last_updated"),
         "kafka_partition", "kafka_offset",
         F.col("element_index").cast("int").alias("element_index"))
+
+
+def gbfs_documents(latest: DataFrame) -> DataFrame:
+    """Each topic's present state as a GBFS status and a GBFS information document.
+
+    ``latest`` holds one row a station.  Returns ``topic``, ``document`` and ``body``, whose stations are
+    ordered by their id.  A document is one row, as large as its network."""
+    flag = lambda c: F.col(c).cast("int").alias(c)
+    status = F.struct("station_id", F.col("bikes_available").alias("num_bikes_available"),
+                      F.col("docks_available").alias("num_docks_available"), flag("is_renting"), flag("is_returning"),
+                      F.col("last_updated").alias("last_reported"))
+    information = F.struct("station_id", "name", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    networks = latest.groupBy("topic").agg(
+        F.max("last_updated").alias("last_updated"),
+        # one row a station, so only its id decides the order
+        F.array_sort(F.collect_list(F.struct("station_id", status.alias("status"), information.alias("information")))).alias("s"))
+
+    def document(name: str, part: str) -> Column:
+        body = F.struct("last_updated", F.lit(10).alias("ttl"), F.struct(F.col(f"s.{part}").alias("stations")).alias("data"))
+        return F.struct(F.lit(name).alias("document"), F.to_json(body, {"ignoreNullFields": "false"}).alias("body"))
+
+    both = F.array(document("station_status", "status"), document("station_information", "information"))
+    return networks.select("topic", F.explode(both).alias("d")).select("topic", "d.*")

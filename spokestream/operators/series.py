@@ -65,3 +65,16 @@ def neighbors(points: DataFrame, key: list[str], t: str, cols: list[str],
                    *[prev[c].alias(f"prev_{c}") for c in vals],
                    *[nxt[c].alias(f"next_{c}") for c in vals])
     return out
+
+
+def running_totals(events: DataFrame, key: list[str], t: str, cols: list[str],
+                   bucket_seconds: int = 24 * DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Replace each of ``cols`` by its total over a key's events up to and with this one, in
+    ``t`` order (``t`` unique within a key).  ``events`` is read twice."""
+    d = events.withColumn("_b", F.floor(F.col(t) / bucket_seconds))
+    earlier = Window.partitionBy(*key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    sums = d.groupBy(*key, "_b").agg(*(F.sum(c).alias(f"_{c}") for c in cols)).select(
+        *key, "_b", *(F.coalesce(F.sum(f"_{c}").over(earlier), F.lit(0)).alias(f"_{c}") for c in cols))
+    here = Window.partitionBy(*key, "_b").orderBy(t).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumns({c: F.sum(c).over(here) for c in cols}).join(sums, [*key, "_b"])
+    return d.select(*[(F.col(c) + F.col(f"_{c}")).alias(c) if c in cols else c for c in events.columns])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokestream.functions.geo import haversine
 from spokestream.functions.timefmt import hour_start, utc_date
-from spokestream.operators import city, interval, series
+from spokestream.operators import areas, city, interval, series
 from spokestream.operators.envelope import envelope_ok, read_city_messages
 from spokestream.plans import stations
 from spokestream.session import materialize
@@ -178,6 +178,13 @@ def _placed(spark, tables_dir) -> DataFrame:
     return l.where(~((F.col("latitude") == 0.0) & (F.col("longitude") == 0.0)))
 
 
+def area_bike_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a station and all stations within 500 m had no bikes."""
+    points = materialize(series_points(spark, tables_dir))
+    last = series.last_points(points)
+    return areas.bike_gaps(points, last.where(~((F.col("latitude") == 0.0) & (F.col("longitude") == 0.0))))
+
+
 def grid_cell_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current bikes and docks per 0.01-degree grid cell of each network (zeroed positions left out)."""
     l = _placed(spark, tables_dir)
