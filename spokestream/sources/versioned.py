@@ -68,6 +68,12 @@ def written(spark: SparkSession, root: str, source) -> str | None:
     return next((p for _, p in committed(spark, root) if p.rsplit("/", 1)[-1].split("-")[1] == str(source)), None)
 
 
+def written_at(spark: SparkSession, folder: str) -> float:
+    """When a version was committed, in epoch seconds."""
+    files, path, _ = _fs(spark, f"{folder}/_SUCCESS")
+    return files.getFileStatus(path).getModificationTime() / 1000
+
+
 def write(spark: SparkSession, writer: DataFrameWriter, root: str, source="", fmt: str = "parquet") -> str:
     """Save with ``writer`` as the next version and return its folder; a source that has
     committed a version already writes nothing."""
