@@ -64,6 +64,18 @@ def test_enrichment_stream_matches_batch_on_timely_input(spark, workdir):
     assert any('"station_id":"1"' in v and '"last_updated":1773000190' in v for v in got)
 
 
+def test_enrichment_stream_pairs_a_repeated_report_once(spark, workdir):
+    """The same made-up report comes five times: a station's clock stands still."""
+    src, pairs = os.path.join(workdir, "src"), os.path.join(workdir, "pairs")
+    write_batches(spark, src, [[r for n in range(5) for r in (
+        ("station_information", 0, n, info_msg(T0, ["1"])), ("station_status", 0, n, status_msg(T0 + 5, [("1", 3)])))]])
+    s, i = (bus_stream(spark, src, [t]) for t in ("station_status", "station_information"))
+    for q in jobs.start_enrichment(s, i, pairs, jobs.file_snapshot_sink(os.path.join(workdir, "snapshot")),
+                                   os.path.join(workdir, "ck"), available_now=True):
+        q.awaitTermination()
+    assert spark.read.parquet(pairs).count() == 1
+
+
 def test_update_mode_mart_keeps_only_last_batch(spark, workdir):
     sf = ("station_data_sf", "producer_station-san_francisco")
     first = helpers.envelope(sf[1], helpers.city_payload([helpers.citybike(id_="a"), helpers.citybike(id_="b")]))
