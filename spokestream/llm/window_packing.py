@@ -16,9 +16,12 @@ import os
 from array import array
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,60 +32,118 @@ from spokestream.llm.tables import utf8
 TIERS = (512, 1024, 2048, 4096)
 STEP_TOKENS = 2 ** 16  # tokens of a full step group
 END_ID = 2
-CACHED_WORDS = 600_000  # some 100 MB
-TOGETHER = 64           # words that the tokenizer gets in one string
+CACHED_WORDS = 300_000   # of a generation, some 50 MB
+TOGETHER = 64            # words that the tokenizer gets in one string
 MARK = b"\x01"           # stands between them
+TEXTS, TEXT_BYTES = 2000, 2 ** 24  # encoded at once
+PACKED = 500             # documents packed at once
 PUNCTUATION = b'.,;:!?*#$%&()[]{}<>=+-_/|"^~@'
 
 _PIECE = ("start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
           "window int, step_group long")
 
 
-class WordIds(dict):
+class WordIds:
     """Token ids of words as little-endian bytes, found once per distinct word.
 
     The tokenizer splits at white space itself, so a text's ids are its words' ids
-    in a row."""
+    in a row.  Words are kept in two generations: when the younger is full, the older
+    is dropped, and with it the words that did not occur meanwhile."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         mark = self._ids([MARK.decode()])[0]
         self.mark = mark[0] if len(mark) == 1 else None
+        # some vocabularies mark the tokens that end a word
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ending = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self.ending[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _joined_ids(self, words: list[bytes], between: bytes) -> np.ndarray:
+        joined = [between.join(words[k:k + TOGETHER] + [b""]).decode("utf-8", "replace")
+                  for k in range(0, len(words), TOGETHER)]
+        return np.fromiter(chain.from_iterable(self._ids(joined)), np.uint32)
+
+    def _keep(self, words: list[bytes], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        data = ids.tobytes()
+        self.known.update(zip(words, (data[a:b] for a, b in zip((starts * 4).tolist(), (ends * 4).tolist()))))
+
     def _learn(self, words: list[bytes]) -> None:
-        """Add words, many in a string with a mark after each, whose id then ends the word's ids."""
+        """Add words, many in a string.  Words of plain letters end with their ending token, others
+        with a mark that follows them."""
+        plain = [w for w in words if w.isalpha()]
+        ids = self._joined_ids(plain, b" ")
+        ends = np.flatnonzero(self.ending[ids]) + 1
+        if len(ends) == len(plain):
+            self._keep(plain, ids, np.append(0, ends[:-1]), ends)
+            words = [w for w in words if not w.isalpha()]
         alone = [w for w in words if self.mark is None or MARK in w]
         if alone:
-            found = self._ids([w.decode("utf-8", "replace") for w in alone])
-            self.update(zip(alone, (array("I", x).tobytes() for x in found)))
-            words = [w for w in words if w not in self]
-        between = b" " + MARK + b" "
-        joined = [between.join(words[k:k + TOGETHER] + [b""]).decode("utf-8", "replace")
-                  for k in range(0, len(words), TOGETHER)]
-        ids = np.array([i for x in self._ids(joined) for i in x], np.uint32)
+            self.known.update(zip(alone, (array("I", x).tobytes()
+                                          for x in self._ids([w.decode("utf-8", "replace") for w in alone]))))
+            words = [w for w in words if w not in self.known]
+        ids = self._joined_ids(words, b" " + MARK + b" ")
         ends = np.flatnonzero(ids == self.mark)
-        data, starts = ids.tobytes(), np.append(0, ends[:-1] + 1) * 4
-        self.update(zip(words, (data[a:b] for a, b in zip(starts.tolist(), (ends * 4).tolist()))))
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        # the tokenizer lower-cases, but for its control strings
-        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        new = set().union(*split).difference(self)
+        self._keep(words, ids, np.append(0, ends[:-1] + 1), ends)
+
+    def _find(self, words: list[bytes]) -> None:
+        """Have all these words among the known ones."""
+        if len(self.known) > CACHED_WORDS:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        new = [w for w in words if w not in known]
+        known.update((w, older[w]) for w in new if w in older)
+        new = [w for w in new if w not in known]
         # punctuation behind a letter or digit is a token sequence of its own
         ended = {w: len(core) for w in new if (core := w.rstrip(PUNCTUATION)) != w
                  and core[-1:].isalnum() and b"<|" not in w}
         parts = {part for w, n in ended.items() for part in (w[:n], w[n:])}
-        self._learn(list(new.difference(ended).union(parts).difference(self)))
-        self.update((w, self[w[:n]] + self[w[n:]]) for w, n in ended.items())
-        return [b"".join(map(self.__getitem__, words)) for words in split]
+        parts.update(w for w in new if w not in ended)
+        known.update((w, older[w]) for w in parts if w in older)
+        self._learn([w for w in parts if w not in known])
+        known.update((w, known[w[:n]] + known[w[n:]]) for w, n in ended.items())
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of texts, which are given as UTF-8."""
+        texts = texts.view(pa.string())
+        # the tokenizer lower-cases, but for its control strings
+        lower = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        split = pc.ascii_split_whitespace(lower)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        self._find(distinct)
+        ids = pa.array([self.known[w] for w in distinct], pa.large_binary()).take(words.indices)
+        # the words' ids lie in a row, so a text's are a slice of them
+        _, offsets, data = ids.buffers()
+        at = np.frombuffer(offsets, np.int64)[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
+        return [data[a:b].to_pybytes() for a, b in zip(at, at[1:])]
+
+
+@lru_cache(maxsize=1)
+def _word_ids(path: str, changed: int) -> WordIds:
+    """The words that this process knows, kept for its next tasks."""
+    return WordIds(path)
+
+
+def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Ranges of texts that are encoded together: limited in number and, but for single texts, in bytes."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
+    low = 0
+    while low < len(texts):
+        before = ends[low - 1] if low else 0
+        high = min(low + TEXTS, max(low + 1, int(np.searchsorted(ends, before + TEXT_BYTES, "right"))))
+        yield low, high
+        low = high
 
 
 class Packer:
@@ -153,7 +214,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     end = end_id.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, packer = WordIds(tokenizer_path), Packer(TaskContext.get().partitionId())
+        words = _word_ids(tokenizer_path, os.stat(tokenizer_path).st_mtime_ns)
+        packer = Packer(TaskContext.get().partitionId())
         kept: dict[int, tuple] = {}  # documents with a remainder that waits
         count, kinds = 0, None
 
@@ -167,10 +229,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
             kinds = [batch.schema.field(0).type, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(),
                      pa.int64(), pa.int32(), pa.int64()]
             ids = batch.column(0).to_pylist()
-            for low in range(0, len(ids), 500):
-                texts = words.encode(batch.column(1)[low:low + 500].to_pylist())
+            texts = chain.from_iterable(words.encode(batch.column(1)[a:b]) for a, b in _slices(batch.column(1)))
+            for low in range(0, len(ids), PACKED):
                 placed = []
-                for key, text in zip(ids[low:low + 500], texts):
+                for key, text in zip(ids[low:low + PACKED], texts):
                     kept[count] = key, text + end
                     placed += packer.add(count, len(text) // 4 + 1)
                     count += 1
