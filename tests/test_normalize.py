@@ -38,6 +38,15 @@ def test_valid_element_passes_exactly(spark):
     assert (r.element_index, r.last_updated) == (0, REPORTED_S)  # the fraction is cut, not rounded
 
 
+def test_choosing_rows_does_not_read_the_fields_again(spark):
+    msgs = read_city_messages(spark, bus_df(spark, [msg(SF, [citybike()])]), config_df(spark))
+    checked = city.checked_city_elements(msgs)
+    for rows in (city.valid_rows(checked), city.reject_rows(checked)):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        filters = [line for line in plan.splitlines() if "Filter" in line]
+        assert filters and not any("variant_get" in line for line in filters)
+
+
 def test_a_faulty_element_leaves_its_neighbours(spark):
     els = [citybike(id_="first"), citybike(without=["name"]), citybike(id_="third", returning=0), citybike(free="4")]
     valid, rejects = run(spark, [msg(SF, els)])
