@@ -32,10 +32,11 @@ from spokestream.llm.tables import utf8
 TIERS = (512, 1024, 2048, 4096)
 STEP_TOKENS = 2 ** 16  # tokens of a full step group
 END_ID = 2
-CACHED_WORDS = 300_000   # of a generation, some 50 MB
+CACHED_WORDS = 150_000   # of a generation
 TOGETHER = 64            # words that the tokenizer gets in one string
+STRINGS = 32             # strings it gets at once; what it returns takes far more memory than the ids
 MARK = b"\x01"           # stands between them
-TEXTS, TEXT_BYTES = 2000, 2 ** 24  # encoded at once
+TEXTS, TEXT_BYTES = 1000, 2 ** 24  # encoded at once
 PACKED = 500             # documents packed at once
 PUNCTUATION = b'.,;:!?*#$%&()[]{}<>=+-_/|"^~@'
 
@@ -72,7 +73,9 @@ class WordIds:
     def _joined_ids(self, words: list[bytes], between: bytes) -> np.ndarray:
         joined = [between.join(words[k:k + TOGETHER] + [b""]).decode("utf-8", "replace")
                   for k in range(0, len(words), TOGETHER)]
-        return np.fromiter(chain.from_iterable(self._ids(joined)), np.uint32)
+        return np.concatenate([np.zeros(0, np.uint32)] + [
+            np.fromiter(chain.from_iterable(self._ids(joined[k:k + STRINGS])), np.uint32)
+            for k in range(0, len(joined), STRINGS)])
 
     def _keep(self, words: list[bytes], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         data = ids.tobytes()
@@ -128,10 +131,15 @@ class WordIds:
         at = np.frombuffer(offsets, np.int64)[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
         return [data[a:b].to_pybytes() for a, b in zip(at, at[1:])]
 
+    def forget(self) -> None:
+        """Give the memory of the known words back to the system."""
+        self.known, self.older = {}, {}
+        pa.default_memory_pool().release_unused()
+
 
 @lru_cache(maxsize=1)
 def _word_ids(path: str, changed: int) -> WordIds:
-    """The words that this process knows, kept for its next tasks."""
+    """The tokenizer of this process, kept for its next tasks."""
     return WordIds(path)
 
 
@@ -213,8 +221,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     names = [f.name for f in schema.fields]
     end = end_id.to_bytes(4, "little")
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _word_ids(tokenizer_path, os.stat(tokenizer_path).st_mtime_ns)
+    def pieces(words: WordIds, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(TaskContext.get().partitionId())
         kept: dict[int, tuple] = {}  # documents with a remainder that waits
         count, kinds = 0, None
@@ -243,6 +250,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
         if kinds:
             yield rows(packer.pack(last=True))
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = _word_ids(tokenizer_path, os.stat(tokenizer_path).st_mtime_ns)
+        try:
+            yield from pieces(words, batches)
+        finally:
+            words.forget()  # the process lives on and may next work on something else
+
     return docs.select(id_col, utf8(docs[text_col]).alias("text")).mapInArrow(pack, schema)
 
 
